@@ -19,9 +19,10 @@ RECOMMENDED_CONF = {
 }
 
 
-def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "panelforge") -> SparkSession:
+def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "panelforge",
+                  driver_memory: str = "16g") -> SparkSession:
     """A local session with the recommended settings, for development and tests."""
-    builder = SparkSession.builder.master(f"local[{cores}]").appName(app)
+    builder = SparkSession.builder.master(f"local[{cores}]").appName(app).config("spark.driver.memory", driver_memory)
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
