@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import pytest
 
+from panelforge.plans import delivery_queries as dq
 from panelforge.plans import feature_queries as fq
 from panelforge.plans import reports as rp
 from panelforge.plans.reference_sql import reference_sql
 from tests.compare import assert_same_rows, duckdb_result
 
 QUERIES = {**{n: getattr(fq, n) for n in dir(fq) if not n.startswith("_")},
-           **{n: getattr(rp, n) for n in dir(rp) if not n.startswith("_")}}
+           **{n: getattr(rp, n) for n in dir(rp) if not n.startswith("_")},
+           **{n: getattr(dq, n) for n in ("panel_ingest", "tolerant_scan", "panel_stream_upsert",
+                                          "behaviour_stream_totals", "delivery_volume_stream")}}
 SQL = reference_sql()
 
 
