@@ -209,6 +209,25 @@ def _score(g: Column, h: Column, l1: Column, l2: Column) -> Column:
     return t * t / (h + l2)
 
 
+class EarlyStopping:
+    """Keeps the earliest round with the best validation score; stops after ``patience`` rounds without a gain."""
+
+    def __init__(self, patience: int, max_rounds: int):
+        self.patience = patience
+        self.max_rounds = max_rounds
+        self.best_score = -math.inf
+        self.best_round = -1
+        self.last_round = -1
+
+    def update(self, rnd: int, score: float | None) -> bool:
+        """Records a round's score; returns whether training should go on."""
+        value = -math.inf if score is None else score
+        if value > self.best_score:
+            self.best_score, self.best_round = value, rnd
+        self.last_round = rnd
+        return rnd - self.best_round < self.patience and rnd + 1 < self.max_rounds
+
+
 class BoostingTrainer:
     """Trains many softmax boosted-tree fits at once on a binned table.
 
@@ -451,8 +470,7 @@ class BoostingTrainer:
         n_fits = len(self.fits)
         histories: list[list[dict]] = [[] for _ in range(n_fits)]
         trees: list[list[Tree]] = [[] for _ in range(n_fits)]
-        best = [(-math.inf, -1) for _ in range(n_fits)]
-        last = [-1] * n_fits
+        stops = [EarlyStopping(f.settings.patience, f.settings.max_rounds) for f in self.fits]
         active = list(range(n_fits))
         start = time.time()
         rnd = 0
@@ -472,12 +490,7 @@ class BoostingTrainer:
                 trees[i].append(grown[i])
                 m = summary[i]
                 histories[i].append({"iteration": rnd, **m, "elapsed_ms": elapsed})
-                kappa = m["valid_kappa"] if m["valid_kappa"] is not None else -math.inf
-                if kappa > best[i][0]:
-                    best[i] = (kappa, rnd)
-                s = self.fits[i].settings
-                last[i] = rnd
-                if rnd - best[i][1] < s.patience and rnd + 1 < s.max_rounds:
+                if stops[i].update(rnd, m["valid_kappa"]):
                     still.append(i)
             active = still
             if rnd % 10 == 0:
@@ -487,8 +500,8 @@ class BoostingTrainer:
         self.state.unpersist()
         results = []
         for i, spec in enumerate(self.fits):
-            b = max(best[i][1], 0)
-            results.append(FitResult(spec, trees[i][:b + 1], histories[i], b, last[i]))
+            b = max(stops[i].best_round, 0)
+            results.append(FitResult(spec, trees[i][:b + 1], histories[i], b, stops[i].last_round))
         return results
 
 

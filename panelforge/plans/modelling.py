@@ -18,6 +18,8 @@ from panelforge.learners.stack import (
     CLASS, LABEL, StackConfig, StackModel, balanced_meta_coefficients, fit_stack, path_exists,
 )
 from panelforge.operators.metrics import cohen_kappa, log_loss_term
+from panelforge.operators.sampling import stratified_folds as sampling_folds
+from panelforge.operators.sampling import three_way_split
 from panelforge.plans import features as FE
 from panelforge.plans.runs import SCORING, TRAINING
 from panelforge.session import table_path, work_dir
@@ -155,17 +157,29 @@ def model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Parts of the fit -----------------------------------------------------------------
 
+def split_assignment(spark: SparkSession, tables_dir: str, config: StackConfig | None = None) -> DataFrame:
+    """``(cust_no, label, split, fold)`` of every labelled training customer.
+
+    The same seeded, exactly stratified assignment the stack is fitted with:
+    it depends only on the key, the class and the seed, so it needs no model.
+    """
+    config = config or default_config()
+    table = FE.feature_table(spark, tables_dir, TRAINING).filter(F.col(LABEL).isNotNull())
+    prepared = table.select(KEY, LABEL, (F.col(LABEL) + config.label_offset).cast("int").alias(CLASS))
+    split = three_way_split(prepared, CLASS, KEY, config.seed)
+    train = sampling_folds(split.filter(F.col("split") == "train"), CLASS, KEY, config.seed, config.folds)
+    others = split.filter(F.col("split") != "train").withColumn("fold", F.lit(None).cast("int"))
+    return train.unionByName(others).select(KEY, F.col(LABEL).cast("int").alias(LABEL), "split", "fold")
+
+
 def stratified_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train / valid / test membership of every labelled training customer."""
-    model = trained_stack(spark, tables_dir)
-    return model.split.select(KEY, (F.col("label") - model.config.label_offset).cast("int").alias("label"), "split")
+    return split_assignment(spark, tables_dir).select(KEY, LABEL, "split")
 
 
 def stratified_folds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fold of every train-split customer."""
-    model = trained_stack(spark, tables_dir)
-    return (model.split.filter(F.col("split") == "train")
-            .select(KEY, (F.col("label") - model.config.label_offset).cast("int").alias("label"), "fold"))
+    return split_assignment(spark, tables_dir).filter(F.col("split") == "train").select(KEY, LABEL, "fold")
 
 
 def out_of_fold(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -270,9 +284,10 @@ def predicted_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def feature_quantile_borders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate percentiles 1..99 of every model input over the train split."""
-    model = trained_stack(spark, tables_dir)
-    train_keys = model.split.filter(F.col("split") == "train").select(KEY)
-    rows = model.model_inputs(FE.feature_table(spark, tables_dir, TRAINING).join(train_keys, KEY))
+    config = default_config()
+    train_keys = split_assignment(spark, tables_dir, config).filter(F.col("split") == "train").select(KEY)
+    table = FE.feature_table(spark, tables_dir, TRAINING).join(train_keys, KEY)
+    rows = table.withColumns({c: F.col(c) + F.lit(config.label_offset) for c in config.shifted_inputs})
     return percentile_table(rows, list(MODEL_INPUTS))
 
 
