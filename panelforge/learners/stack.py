@@ -128,30 +128,9 @@ class StackModel:
 
     def save(self, spark: SparkSession, path: str) -> None:
         cfg = self.config
-        split_parts, leaf_parts = [], []
-        named = list(self.forests.items()) + [(f"{n}:full", [f]) for n, f in self.full_forests.items()]
-        for name, forests in named:
-            for fold, forest in enumerate(forests):
-                model = f"{name}#{fold}"
-                t_idx, l_idx, n_idx = np.nonzero(forest.feat >= 0)
-                split_parts.append(pd.DataFrame({
-                    "model": model, "tree": t_idx.astype("int32"), "level": l_idx.astype("int32"),
-                    "node": n_idx.astype("int32"), "feat": forest.feat[t_idx, l_idx, n_idx].astype("int32"),
-                    "thr": forest.thr[t_idx, l_idx, n_idx].astype("int32")}))
-                lt, ln = np.nonzero(np.any(forest.leaf != 0, axis=2))
-                leaf_parts.append(pd.DataFrame({
-                    "model": model, "tree": lt.astype("int32"), "node": ln.astype("int32"),
-                    "value": list(forest.leaf[lt, ln].astype("float64"))}))
-                # A marker row per forest records its depth and tree count.
-                leaf_parts.append(pd.DataFrame({
-                    "model": [model], "tree": [np.int32(forest.leaf.shape[0] - 1)], "node": [np.int32(-1)],
-                    "value": [np.array([float(forest.depth)])]}))
-        spark.createDataFrame(pd.concat(split_parts, ignore_index=True),
-                              "model string, tree int, level int, node int, feat int, thr int") \
-            .write.mode("overwrite").parquet(f"{path}/splits")
-        spark.createDataFrame(pd.concat(leaf_parts, ignore_index=True),
-                              "model string, tree int, node int, value array<double>") \
-            .write.mode("overwrite").parquet(f"{path}/leaves")
+        named = {f"{n}#{j}": f for n, fs in self.forests.items() for j, f in enumerate(fs)}
+        named.update({f"{n}:full#0": f for n, f in self.full_forests.items()})
+        save_forests(spark, named, path)
         spark.createDataFrame([(c, [float(b) for b in self.borders[c]]) for c in cfg.inputs],
                               "feature string, borders array<double>") \
             .write.mode("overwrite").parquet(f"{path}/borders")
@@ -182,23 +161,7 @@ class StackModel:
             raise ValueError(f"the stack at {path} was fitted with other settings")
         k = manifest["n_classes"]
         borders = {r["feature"]: list(r["borders"]) for r in spark.read.parquet(f"{path}/borders").collect()}
-        splits = spark.read.parquet(f"{path}/splits").toPandas()
-        leaves = spark.read.parquet(f"{path}/leaves").toPandas()
-        built: dict[str, Forest] = {}
-        for model, lv in leaves.groupby("model"):
-            marker = lv[lv["node"] < 0].iloc[0]
-            depth, n_trees = int(marker["value"][0]), int(marker["tree"]) + 1
-            feat = np.full((n_trees, depth, 1 << depth), -1, dtype=np.int32)
-            thr = np.zeros((n_trees, depth, 1 << depth), dtype=np.int32)
-            leaf = np.zeros((n_trees, 1 << depth, k))
-            sp = splits[splits["model"] == model]
-            idx = (sp["tree"].to_numpy(), sp["level"].to_numpy(), sp["node"].to_numpy())
-            feat[idx] = sp["feat"].to_numpy()
-            thr[idx] = sp["thr"].to_numpy()
-            values = lv[lv["node"] >= 0]
-            if len(values):
-                leaf[values["tree"].to_numpy(), values["node"].to_numpy()] = np.stack(values["value"].to_numpy())
-            built[model] = Forest(feat, thr, leaf)
+        built = load_forests(spark, path, k)
         forests, full = {}, {}
         for s in config.learners:
             forests[s.name] = [built[f"{s.name}#{j}"] for j in range(manifest["folds"][s.name])]
@@ -213,6 +176,53 @@ class StackModel:
         return StackModel(config, borders, forests, full, meta, k, grid=grid, best=best, **optional)
 
 
+def save_forests(spark: SparkSession, named: dict[str, Forest], path: str) -> None:
+    """Stores named forests as two Parquet tables: splits and non-zero leaf values."""
+    split_parts, leaf_parts = [], []
+    for model, forest in named.items():
+        t_idx, l_idx, n_idx = np.nonzero(forest.feat >= 0)
+        split_parts.append(pd.DataFrame({
+            "model": model, "tree": t_idx.astype("int32"), "level": l_idx.astype("int32"),
+            "node": n_idx.astype("int32"), "feat": forest.feat[t_idx, l_idx, n_idx].astype("int32"),
+            "thr": forest.thr[t_idx, l_idx, n_idx].astype("int32")}))
+        lt, ln = np.nonzero(np.any(forest.leaf != 0, axis=2))
+        leaf_parts.append(pd.DataFrame({
+            "model": model, "tree": lt.astype("int32"), "node": ln.astype("int32"),
+            "value": list(forest.leaf[lt, ln].astype("float64"))}))
+        # A marker row per forest records its depth and tree count.
+        leaf_parts.append(pd.DataFrame({
+            "model": [model], "tree": [np.int32(forest.leaf.shape[0] - 1)], "node": [np.int32(-1)],
+            "value": [np.array([float(forest.depth)])]}))
+    spark.createDataFrame(pd.concat(split_parts, ignore_index=True),
+                          "model string, tree int, level int, node int, feat int, thr int") \
+        .write.mode("overwrite").parquet(f"{path}/splits")
+    spark.createDataFrame(pd.concat(leaf_parts, ignore_index=True),
+                          "model string, tree int, node int, value array<double>") \
+        .write.mode("overwrite").parquet(f"{path}/leaves")
+
+
+def load_forests(spark: SparkSession, path: str, n_classes: int) -> dict[str, Forest]:
+    """Reads forests stored by ``save_forests`` back into arrays (model parameters, small)."""
+    splits = spark.read.parquet(f"{path}/splits").toPandas()
+    leaves = spark.read.parquet(f"{path}/leaves").toPandas()
+    built: dict[str, Forest] = {}
+    for model, lv in leaves.groupby("model"):
+        marker = lv[lv["node"] < 0].iloc[0]
+        depth, n_trees = int(marker["value"][0]), int(marker["tree"]) + 1
+        feat = np.full((n_trees, depth, 1 << depth), -1, dtype=np.int32)
+        thr = np.zeros((n_trees, depth, 1 << depth), dtype=np.int32)
+        leaf = np.zeros((n_trees, 1 << depth, n_classes))
+        sp = splits[splits["model"] == model]
+        idx = (sp["tree"].to_numpy(), sp["level"].to_numpy(), sp["node"].to_numpy())
+        feat[idx] = sp["feat"].to_numpy()
+        thr[idx] = sp["thr"].to_numpy()
+        values = lv[lv["node"] >= 0]
+        if len(values):
+            leaf[values["tree"].to_numpy(), values["node"].to_numpy()] = np.stack(values["value"].to_numpy())
+        built[model] = Forest(feat, thr, leaf)
+    return built
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists on the cluster's file system (HDFS, object store or local)."""
     jvm = spark.sparkContext._jvm
@@ -235,7 +245,7 @@ def score_wide(df: DataFrame, key: str, groups: dict[str, list[Forest]], mode: s
     spark = df.sparkSession
     shared = spark.sparkContext.broadcast(
         {g: [(f.feat, f.thr, f.leaf) for f in fs] for g, fs in groups.items()})
-    cols = [key, *keep, "bins"] + ([route] if route else [])
+    cols = list(dict.fromkeys([key, *keep, "bins"] + ([route] if route else [])))
     inputs = df.select(*cols)
     out_fields = [f for f in inputs.schema.fields if f.name in (key, *keep)]
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in out_fields)
@@ -265,8 +275,37 @@ def score_wide(df: DataFrame, key: str, groups: dict[str, list[Forest]], mode: s
     return inputs.mapInPandas(score, schema)
 
 
-def fit_stack(spark: SparkSession, table: DataFrame, config: StackConfig, log=print) -> StackModel:
-    """Fits the whole stack on a labelled feature table (rows with a null label are dropped)."""
+def save_fit_results(spark: SparkSession, results: list[FitResult], depth: int, n_classes: int, path: str) -> None:
+    """Stores finished boosted fits (trees and histories) so a later step can fail without losing them."""
+    named = {f"{r.spec.learner}|{r.spec.fold}": Forest.from_trees(r.trees, depth, n_classes) for r in results}
+    save_forests(spark, named, f"{path}/forests")
+    rows = [(r.spec.learner, -1 if r.spec.fold is None else r.spec.fold, r.best_iteration, r.last_iteration,
+             json.dumps(r.history)) for r in results]
+    spark.createDataFrame(rows, "learner string, fold int, best int, last int, history string") \
+        .write.mode("overwrite").parquet(f"{path}/fits")
+
+
+def load_fit_results(spark: SparkSession, path: str, config: StackConfig, n_classes: int):
+    """The stored fits as (spec, forest, best, last, history) tuples, or None when none are stored."""
+    if not path_exists(spark, f"{path}/fits/_SUCCESS"):
+        return None
+    forests = load_forests(spark, f"{path}/forests", n_classes)
+    by_name = {s.name: s for s in config.learners}
+    out = []
+    for r in spark.read.parquet(f"{path}/fits").collect():
+        fold = None if r["fold"] < 0 else r["fold"]
+        spec = FitSpec(r["learner"], fold, by_name[r["learner"]])
+        out.append((spec, forests[f"{r['learner']}|{fold}"], r["best"], r["last"], json.loads(r["history"])))
+    return out
+
+
+def fit_stack(spark: SparkSession, table: DataFrame, config: StackConfig, log=print,
+              cache_path: str | None = None) -> StackModel:
+    """Fits the whole stack on a labelled feature table (rows with a null label are dropped).
+
+    With ``cache_path``, the boosted fits are stored there as soon as they
+    finish and reused by a later call, so only the cheap steps after them rerun.
+    """
     key = config.key
     labelled = table.filter(F.col(LABEL).isNotNull())
     shifted = {c: F.col(c) + F.lit(config.label_offset) for c in config.shifted_inputs}
@@ -285,16 +324,23 @@ def fit_stack(spark: SparkSession, table: DataFrame, config: StackConfig, log=pr
     n_classes = data.select(F.max("label")).first()[0] + 1
     fits = [FitSpec(s.name, j, s) for s in config.learners for j in range(config.folds)]
     fits += [FitSpec(s.name, None, s) for s in config.learners]
-    log(f"training {len(fits)} boosted fits on {data.filter(F.col('split') == 'train').count()} train rows")
-    results = train_concurrently(spark, data, fits, len(config.inputs), n_classes, key=key, log=log)
+    depth = max(f.settings.max_depth for f in fits)
+    stored = load_fit_results(spark, cache_path, config, n_classes) if cache_path else None
+    if stored is None:
+        log(f"training {len(fits)} boosted fits on {data.filter(F.col('split') == 'train').count()} train rows")
+        results = train_concurrently(spark, data, fits, len(config.inputs), n_classes, key=key, log=log)
+        if cache_path:
+            save_fit_results(spark, results, depth, n_classes, cache_path)
+        stored = [(r.spec, Forest.from_trees(r.trees, depth, n_classes), r.best_iteration, r.last_iteration,
+                   r.history) for r in results]
     forests: dict[str, list[Forest]] = {s.name: [None] * config.folds for s in config.learners}
     full: dict[str, Forest] = {}
-    for r in results:
-        forest = Forest.from_trees(r.trees, max(f.settings.max_depth for f in fits), n_classes)
-        if r.spec.fold is None:
-            full[r.spec.learner] = forest
+    for spec, forest, _, _, _ in stored:
+        if spec.fold is None:
+            full[spec.learner] = forest
         else:
-            forests[r.spec.learner][r.spec.fold] = forest
+            forests[spec.learner][spec.fold] = forest
+    results = [FitResult(spec, [], history, best, last) for spec, _, best, last, history in stored]
 
     # Out-of-fold probabilities: each train row scored by the model of its own fold.
     train_rows = data.filter(F.col("split") == "train")

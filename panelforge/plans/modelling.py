@@ -84,7 +84,7 @@ def trained_stack(spark: SparkSession, tables_dir: str, config: StackConfig | No
         if path_exists(spark, f"{path}/manifest"):
             return saved_stack(spark, tables_dir, config)
     table = FE.feature_table(spark, tables_dir, TRAINING)
-    model = fit_stack(spark, table, config, log=lambda m: None)
+    model = fit_stack(spark, table, config, log=lambda m: None, cache_path=f"{path}/boosting")
     model.save(spark, path)
     loaded = StackModel.load(spark, path, config)
     _FITTED[path] = loaded
