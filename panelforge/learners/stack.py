@@ -373,10 +373,11 @@ def fit_stack(spark: SparkSession, table: DataFrame, config: StackConfig, log=pr
 
 
 def balanced_meta_coefficients(model: StackModel) -> list[tuple]:
-    """Rows ``(class, intercept, weight per level-2 input)`` of the meta-learner."""
+    """Rows ``(class, intercept, weight per level-2 input)`` of the meta-learner, classes as labelled."""
     coef = model.meta.coefficientMatrix.toArray()
     intercepts = model.meta.interceptVector.toArray()
-    return [(k, float(intercepts[k]), *[float(v) for v in coef[k]]) for k in range(coef.shape[0])]
+    offset = model.config.label_offset
+    return [(k - offset, float(intercepts[k]), *[float(v) for v in coef[k]]) for k in range(coef.shape[0])]
 
 
 def to_jsonable(obj):
