@@ -43,14 +43,16 @@ class BalancedLogistic(Estimator, HasFeaturesCol, HasLabelCol, HasPredictionCol)
         total = sum(r["_n"] for r in counts)
         k = len(counts)
         weight_of = F.create_map(*[x for r in counts for x in (F.lit(r[label]), F.lit(total / (k * r["_n"])))])
-        weighted = dataset.withColumn(WEIGHT, weight_of[F.col(label)])
+        weighted = dataset.withColumn(WEIGHT, weight_of[F.col(label)]).persist()
         c = self.getOrDefault(self.C)
         lr = LogisticRegression(
             featuresCol=self.getFeaturesCol(), labelCol=label, predictionCol=self.getPredictionCol(),
             weightCol=WEIGHT, family="multinomial", regParam=1.0 / (c * total), elasticNetParam=0.0,
             standardization=False, maxIter=self.getOrDefault(self.maxIter), tol=self.getOrDefault(self.tol),
         )
-        return lr.fit(weighted)
+        model = lr.fit(weighted)
+        weighted.unpersist()
+        return model
 
 
 class KappaEvaluator(Evaluator, HasLabelCol, HasPredictionCol):

@@ -72,10 +72,10 @@ def custom_learner_stack(spark: SparkSession, tables_dir: str, classifier=None)
     test_custom = test_probs.groupBy(KEY).agg(
         F.array(*[F.avg(F.col("_p")[k]) for k in range(model.n_classes)]).alias("p_custom"))
 
-    level2 = model.level2.withColumnRenamed("label", CLASS).join(oof, KEY)
+    level2 = model.level2.withColumnRenamed("label", CLASS).join(oof, KEY).checkpoint(eager=True)
     test_table = FE.feature_table(spark, tables_dir, TRAINING).join(
         model.split.filter(F.col("split") == "test").select(KEY, F.col("label").alias(CLASS)), KEY)
-    test_level1 = model.fold_average(test_table, keep=(CLASS,)).join(test_custom, KEY)
+    test_level1 = model.fold_average(test_table, keep=(CLASS,)).join(test_custom, KEY).checkpoint(eager=True)
     out = []
     boosted = [f"p_{n}" for n in model.learner_names]
     for name, cols in (("custom", ["p_custom"]), ("+".join(model.learner_names + ["custom"]), boosted + ["p_custom"])):
