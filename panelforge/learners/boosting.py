@@ -4,15 +4,14 @@ Each boosting round adds one tree whose leaves hold a value per class
 (Newton steps on the softmax loss with a diagonal Hessian). A tree grows
 level by level; each level is ONE aggregation job:
 
-1. every training row of every fit is routed to its current node by a chain
-   of literal-map lookups over the splits chosen so far;
+1. rows carry their current node; a broadcast join with the small table of
+   the previous level's splits moves them one level down;
 2. ``posexplode`` of the row's bin array, then a grouped sum of gradients and
    Hessians per (fit, node, feature, bin) -- a partial aggregation before the
    shuffle, so the shuffle carries histograms, not rows;
-3. running sums over bins (a window per fit, node and feature) give the gain
-   of every candidate threshold, and a max per (fit, node) keeps the best.
-
-Only the best split of each node (a few hundred numbers) reaches the driver.
+3. the histogram, whose size is bounded by fits x nodes x features x bins
+   whatever the row count, comes back through Arrow; running sums over bins
+   give the gain of every threshold and the best split of each node.
 Many fits (folds and settings) grow in the same jobs: a row carries a ``fit``
 id and appears once per fit that trains or validates on it. Margins live in a
 persisted DataFrame updated once per round and checkpointed to the shared
@@ -20,9 +19,11 @@ checkpoint folder every few rounds, so lineage stays short and a lost
 executor recomputes at most a few rounds. Validation kappa per round drives
 early stopping; the per-round metrics form the training history.
 
-Scoring new rows runs the finished trees inside ``mapInPandas``: the model is
-a handful of small arrays, broadcast once, and each Arrow batch is routed
-through all trees with vectorised NumPy.
+Scoring new rows runs the finished trees inside ``mapInPandas`` (see
+``panelforge.learners.stack.score_wide``): the model is a handful of small
+arrays, broadcast once, and each Arrow batch is routed through all trees with
+vectorised NumPy. Every fit draws the same seeded column samples round by
+round, as one seeded learner refitted on each fold would.
 """
 
 from __future__ import annotations
@@ -34,9 +35,8 @@ from dataclasses import dataclass, field, replace
 import numpy as np
 import pandas as pd
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from panelforge.operators.metrics import EPS_PROB, kappa_from_confusion
 from panelforge.session import work_dir
@@ -156,11 +156,6 @@ def _softmax_cols(margins: list[str]) -> list[Column]:
     return [e / total for e in exps]
 
 
-SPLIT_SCHEMA = "fit int, _node int, _feat int, _thr int"
-LEAF_SCHEMA = "fit int, _node int, _step array<double>"
-MASK_SCHEMA = "fit int, feat int"
-
-
 def small_table(spark: SparkSession, rows: list[tuple], columns: list[str], types: list[str]) -> DataFrame:
     """A small table of model parameters as an inline ``VALUES`` relation.
 
@@ -195,20 +190,6 @@ def _advance(rows: DataFrame, splits: DataFrame, keep_unsplit: bool) -> DataFram
     return joined.withColumn("_node", F.col("_node") * 2 + go_right).drop("_feat", "_thr")
 
 
-def _per_fit(values: list[float]) -> Column:
-    """A per-fit parameter looked up by fit id."""
-    return F.element_at(F.array(*[F.lit(float(v)) for v in values]), F.col("fit") + 1)
-
-
-def _soft_threshold(g: Column, l1: Column) -> Column:
-    return F.signum(g) * F.greatest(F.abs(g) - l1, F.lit(0.0))
-
-
-def _score(g: Column, h: Column, l1: Column, l2: Column) -> Column:
-    t = _soft_threshold(g, l1)
-    return t * t / (h + l2)
-
-
 class EarlyStopping:
     """Keeps the earliest round with the best validation score; stops after ``patience`` rounds without a gain."""
 
@@ -544,39 +525,6 @@ def train_concurrently(spark: SparkSession, data: DataFrame, fits: list[FitSpec]
 
 # Scoring ----------------------------------------------------------------------------
 
-PROBA_SCHEMA = "model string, p array<double>"
-
-
-def predict_proba(df: DataFrame, key: str, forests: dict[str, Forest], routing: Column | None = None) -> DataFrame:
-    """Class probabilities of each row under each named forest: ``(key, model, p)``.
-
-    ``routing``, when given, is a string column naming the one forest that
-    scores each row (out-of-fold scoring); otherwise every forest scores every row.
-    """
-    spark = df.sparkSession
-    shared = spark.sparkContext.broadcast({name: (f.feat, f.thr, f.leaf) for name, f in forests.items()})
-    cols = [F.col(key).cast("string").alias("_key"), F.col("bins")]
-    cols.append((routing if routing is not None else F.lit(None).cast("string")).alias("_route"))
-    inputs = df.select(*cols)
-
-    def score(batches):
-        models = {name: Forest(*arrays) for name, arrays in shared.value.items()}
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            bins = np.stack(pdf["bins"].to_numpy()).astype(np.int64)
-            route = pdf["_route"].to_numpy()
-            for name, forest in models.items():
-                mask = np.ones(len(pdf), dtype=bool) if pdf["_route"].isna().all() else (route == name)
-                if not mask.any():
-                    continue
-                p = softmax_np(forest.margins(bins[mask]))
-                yield pd.DataFrame({"_key": pdf["_key"].to_numpy()[mask], "model": name, "p": list(p)})
-
-    out = inputs.mapInPandas(score, f"_key string, {PROBA_SCHEMA}")
-    return out.withColumnRenamed("_key", key)
-
-
 def history_frame(spark: SparkSession, results: list[FitResult]) -> DataFrame:
     rows = []
     for r in results:
@@ -591,5 +539,3 @@ def history_frame(spark: SparkSession, results: list[FitResult]) -> DataFrame:
 def with_settings(base: BoostingSettings, **changes) -> BoostingSettings:
     return replace(base, **changes)
 
-
-T_PROBA = T.ArrayType(T.DoubleType())
