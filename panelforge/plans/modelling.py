@@ -122,8 +122,11 @@ def predictions(spark: SparkSession, tables_dir: str, model: StackModel | None =
 
 
 def stack_batch_score(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Scores the scoring table with the saved stack and writes ``(cust_no, pred)`` as Parquet."""
-    model = saved_stack(spark, tables_dir) if _has_saved(spark, tables_dir) else trained_stack(spark, tables_dir)
+    """Scores the scoring table with the saved stack and writes ``(cust_no, pred)`` as Parquet.
+
+    A missing saved stack is an error: scoring never trains one silently.
+    """
+    model = saved_stack(spark, tables_dir)
     out = f"{stack_path(spark, tables_dir, model.config)}/predictions"
     predictions(spark, tables_dir, model).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
@@ -304,7 +307,7 @@ def feature_null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     table = FE.feature_table(spark, tables_dir, TRAINING)
     columns = [c for c in table.columns if c != KEY]
     return _null_counts(table, columns).select(
-        "column", "rows", "nulls", (F.col("nulls") / F.col("rows")).alias("null_share"))
+        "column", "rows", "nulls", F.try_divide(F.col("nulls"), F.col("rows")).alias("null_share"))
 
 
 def feature_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
