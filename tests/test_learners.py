@@ -95,3 +95,12 @@ def test_balanced_logistic_fits_and_predicts(spark, planted):
     model = BalancedLogistic(C=1.0, featuresCol="features", labelCol="label").fit(df)
     scored = model.transform(df).withColumn("pred", F.col("prediction").cast("int"))
     assert cohen_kappa(scored, "label", "pred").first()["kappa"] > 0.3
+
+
+def test_scoring_without_a_saved_stack_is_an_error(spark, sf0001):
+    from panelforge.learners.stack import StackConfig
+    from panelforge.plans import modelling
+
+    never_saved = StackConfig(key="cust_no", inputs=modelling.MODEL_INPUTS, seed=987654321)
+    with pytest.raises(FileNotFoundError):
+        modelling.saved_stack(spark, sf0001, never_saved)
