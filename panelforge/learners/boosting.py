@@ -125,6 +125,15 @@ class Forest:
                 leaf[t, node, :] = values
         return Forest(feat, thr, leaf)
 
+    def trimmed(self, depth: int) -> "Forest":
+        """The same forest with empty trailing levels dropped, so its leaves sit at ``depth``."""
+        if depth >= self.depth:
+            return self
+        if (self.feat[:, depth:, :] >= 0).any():
+            raise ValueError(f"the forest has splits below level {depth}")
+        n = 1 << depth
+        return Forest(self.feat[:, :depth, :n], self.thr[:, :depth, :n], self.leaf[:, :n, :])
+
     def margins(self, bins: np.ndarray) -> np.ndarray:
         """Sum of leaf values of all trees for a (rows x features) bin matrix."""
         n = bins.shape[0]

@@ -277,7 +277,8 @@ def score_wide(df: DataFrame, key: str, groups: dict[str, list[Forest]], mode: s
 
 def save_fit_results(spark: SparkSession, results: list[FitResult], depth: int, n_classes: int, path: str) -> None:
     """Stores finished boosted fits (trees and histories) so a later step can fail without losing them."""
-    named = {f"{r.spec.learner}|{r.spec.fold}": Forest.from_trees(r.trees, depth, n_classes) for r in results}
+    named = {f"{r.spec.learner}|{r.spec.fold}": Forest.from_trees(r.trees, r.spec.settings.max_depth, n_classes)
+             for r in results}
     save_forests(spark, named, f"{path}/forests")
     rows = [(r.spec.learner, -1 if r.spec.fold is None else r.spec.fold, r.best_iteration, r.last_iteration,
              json.dumps(r.history)) for r in results]
@@ -295,7 +296,9 @@ def load_fit_results(spark: SparkSession, path: str, config: StackConfig, n_clas
     for r in spark.read.parquet(f"{path}/fits").collect():
         fold = None if r["fold"] < 0 else r["fold"]
         spec = FitSpec(r["learner"], fold, by_name[r["learner"]])
-        out.append((spec, forests[f"{r['learner']}|{fold}"], r["best"], r["last"], json.loads(r["history"])))
+        # Leaves are keyed at the fit's own depth; drop any empty deeper level.
+        forest = forests[f"{r['learner']}|{fold}"].trimmed(spec.settings.max_depth)
+        out.append((spec, forest, r["best"], r["last"], json.loads(r["history"])))
     return out
 
 
@@ -324,15 +327,15 @@ def fit_stack(spark: SparkSession, table: DataFrame, config: StackConfig, log=pr
     n_classes = data.select(F.max("label")).first()[0] + 1
     fits = [FitSpec(s.name, j, s) for s in config.learners for j in range(config.folds)]
     fits += [FitSpec(s.name, None, s) for s in config.learners]
-    depth = max(f.settings.max_depth for f in fits)
+    depth = max(f.settings.max_depth for f in fits)  # the widest tree, for the stored arrays
     stored = load_fit_results(spark, cache_path, config, n_classes) if cache_path else None
     if stored is None:
         log(f"training {len(fits)} boosted fits on {data.filter(F.col('split') == 'train').count()} train rows")
         results = train_concurrently(spark, data, fits, len(config.inputs), n_classes, key=key, log=log)
         if cache_path:
             save_fit_results(spark, results, depth, n_classes, cache_path)
-        stored = [(r.spec, Forest.from_trees(r.trees, depth, n_classes), r.best_iteration, r.last_iteration,
-                   r.history) for r in results]
+        stored = [(r.spec, Forest.from_trees(r.trees, r.spec.settings.max_depth, n_classes), r.best_iteration,
+                   r.last_iteration, r.history) for r in results]
     forests: dict[str, list[Forest]] = {s.name: [None] * config.folds for s in config.learners}
     full: dict[str, Forest] = {}
     for spec, forest, _, _, _ in stored:

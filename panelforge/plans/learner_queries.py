@@ -90,7 +90,7 @@ SEARCH_GRID = ({"max_depth": 3}, {"max_depth": 5})
 
 
 def base_learner_search(spark: SparkSession, tables_dir: str, learner: str = "a",
-                        grid: tuple[dict, ...] = SEARCH_GRID) -> DataFrame:
+                        grid: tuple[dict, ...] = SEARCH_GRID, overwrite: bool = False) -> DataFrame:
     """Cross-validated grid search of one boosted learner's settings by out-of-fold kappa.
 
     Each grid point is fitted on the five folds (early-stopped on the valid
@@ -114,11 +114,11 @@ def base_learner_search(spark: SparkSession, tables_dir: str, learner: str = "a"
         new = [i for i, s in enumerate(points) if s != base]
         fits = [B.FitSpec(f"{learner}{i}", j, points[i]) for i in new for j in range(cfg.folds)]
         trained = B.train_concurrently(spark, data, fits, len(cfg.inputs), model.n_classes, key=KEY) if fits else []
-        depth = max(s.max_depth for s in points)
         forests_by_point = {i: [None] * cfg.folds for i in new}
         for r in trained:
             i = int(r.spec.learner[len(learner):])
-            forests_by_point[i][r.spec.fold] = B.Forest.from_trees(r.trees, depth, model.n_classes)
+            forests_by_point[i][r.spec.fold] = B.Forest.from_trees(r.trees, r.spec.settings.max_depth,
+                                                                   model.n_classes)
         train = data.filter(F.col("split") == "train")
         results = []
         for i, settings in enumerate(points):
@@ -140,6 +140,6 @@ def base_learner_search(spark: SparkSession, tables_dir: str, learner: str = "a"
         return spark.createDataFrame(table, "learner string, grid_index int, settings string, "
                                             "mean_kappa double, best boolean")
 
-    if path_exists(spark, f"{path}/_SUCCESS"):
+    if not overwrite and path_exists(spark, f"{path}/_SUCCESS"):
         return spark.read.parquet(path)
-    return materialize_once(spark, path, build)
+    return materialize_once(spark, path, build, overwrite=overwrite)

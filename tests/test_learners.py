@@ -104,3 +104,18 @@ def test_scoring_without_a_saved_stack_is_an_error(spark, sf0001):
     never_saved = StackConfig(key="cust_no", inputs=modelling.MODEL_INPUTS, seed=987654321)
     with pytest.raises(FileNotFoundError):
         modelling.saved_stack(spark, sf0001, never_saved)
+
+
+def test_fits_of_different_depths_score_like_training(spark, planted):
+    shallow = B.with_settings(B.PRESET_A, max_depth=2, max_rounds=4, patience=100, min_child_rows=5)
+    deep = B.with_settings(B.PRESET_B, max_depth=4, max_rounds=4, patience=100)
+    fits = [B.FitSpec("a", None, shallow), B.FitSpec("b", None, deep)]
+    results = B.train_concurrently(spark, planted, fits, N_FEATURES, 3, key="cust_no")
+    train = planted.filter(F.col("split") == "train")
+    for r in results:
+        forest = B.Forest.from_trees(r.trees, r.spec.settings.max_depth, 3)
+        scored = score_wide(train, "cust_no", {"x": [forest]}, keep=("label",), n_classes=3).toPandas()
+        conf = np.zeros((3, 3))
+        for y, p in zip(scored["label"], np.stack(scored["p_x"].to_numpy()).argmax(axis=1)):
+            conf[y, p] += 1
+        assert kappa_from_confusion(conf) == pytest.approx(r.history[r.best_iteration]["train_kappa"])
