@@ -37,12 +37,17 @@ class Tables:
     def __init__(self, spark: SparkSession, tables_dir: str):
         self.spark = spark
         self.tables_dir = tables_dir
+        self._read: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.tables_dir, name)
+        if name.startswith("_"):
+            raise AttributeError(name)
+        if name not in self._read:
+            self._read[name] = read_table(self.spark, self.tables_dir, name)
+        return self._read[name]
 
     def feed(self, feed: Feed) -> DataFrame:
-        return read_table(self.spark, self.tables_dir, feed.table)
+        return getattr(self, feed.table)
 
 
 def resolved_feed(tables: Tables, feed: Feed) -> DataFrame:
