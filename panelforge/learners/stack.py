@@ -24,17 +24,19 @@ stack saved on one cluster loads on another.
 from __future__ import annotations
 
 import json
+import sys
 from dataclasses import asdict, dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark import StorageLevel
+from pyspark import StorageLevel, cloudpickle
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelforge.learners import boosting as _boosting
 from panelforge.learners.binning import LEARNER_PERCENTILES, bin_borders, with_bins
 from panelforge.learners.boosting import (
     PRESET_A, PRESET_B, BoostingSettings, FitResult, FitSpec, Forest, softmax_np, train_concurrently,
@@ -243,6 +245,9 @@ def score_wide(df: DataFrame, key: str, groups: dict[str, list[Forest]], mode: s
     with vectorised NumPy, so no shuffle is needed.
     """
     spark = df.sparkSession
+    # The scoring code travels with the task, so executors need not have this package installed.
+    cloudpickle.register_pickle_by_value(_boosting)
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     shared = spark.sparkContext.broadcast(
         {g: [(f.feat, f.thr, f.leaf) for f in fs] for g, fs in groups.items()})
     cols = list(dict.fromkeys([key, *keep, "bins"] + ([route] if route else [])))
