@@ -190,11 +190,11 @@ def save_forests(spark: SparkSession, named: dict[str, Forest], path: str) -> No
         lt, ln = np.nonzero(np.any(forest.leaf != 0, axis=2))
         leaf_parts.append(pd.DataFrame({
             "model": model, "tree": lt.astype("int32"), "node": ln.astype("int32"),
-            "value": list(forest.leaf[lt, ln].astype("float64"))}))
+            "value": forest.leaf[lt, ln].astype("float64").tolist()}))
         # A marker row per forest records its depth and tree count.
         leaf_parts.append(pd.DataFrame({
             "model": [model], "tree": [np.int32(forest.leaf.shape[0] - 1)], "node": [np.int32(-1)],
-            "value": [np.array([float(forest.depth)])]}))
+            "value": [[float(forest.depth)]]}))
     spark.createDataFrame(pd.concat(split_parts, ignore_index=True),
                           "model string, tree int, level int, node int, feat int, thr int") \
         .write.mode("overwrite").parquet(f"{path}/splits")
