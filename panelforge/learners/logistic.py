@@ -24,7 +24,7 @@ WEIGHT = "_balanced_weight"
 
 
 class BalancedLogistic(Estimator, HasFeaturesCol, HasLabelCol, HasPredictionCol):
-    """Multinomial logistic regression with balanced class weights and sklearn-style ``C``."""
+    """Multinomial logistic regression with balanced class weights; ``C`` is the inverse strength of the L2 penalty."""
 
     C = Param(Params._dummy(), "C", "inverse regularisation strength", typeConverter=TypeConverters.toFloat)
     maxIter = Param(Params._dummy(), "maxIter", "maximum iterations", typeConverter=TypeConverters.toInt)
