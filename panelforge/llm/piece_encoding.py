@@ -32,9 +32,9 @@ from panelforge.llm.common import documents, free_name, ship
 
 SPACE = "▁"
 DEFAULT_MODEL = "piece_bpe_32k.model"
-CACHED_CUTS = 500_000
+CACHED_CUTS = 200_000
 CHECK_EVERY = 100
-CHARS_PER_STEP = 4_000_000
+CHARS_PER_STEP = 500_000
 WIDTHS = (6, 8, 10, 12, 16, 24)  # cuts of up to so many symbols are merged side by side
 ROWS_TOGETHER = 4096  # keeps the matrices within a processor's cache
 NO_PAIR = np.iinfo(np.int32).max
