@@ -16,9 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 PERCENTILES = tuple(round(j / 100, 2) for j in range(1, 100))
-# Tree learners bin on every third percentile: 33 borders, so at most 34 bins plus "missing".
-LEARNER_PERCENTILES = tuple(round(j / 100, 2) for j in range(3, 100, 3))
-SKETCH_ACCURACY = 10000
+SKETCH_ACCURACY = 1000
 
 
 def percentile_table(df: DataFrame, columns: list[str], percentiles=PERCENTILES) -> DataFrame:

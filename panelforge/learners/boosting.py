@@ -1,48 +1,41 @@
-"""Softmax gradient boosting of histogram trees, grown with DataFrame aggregations.
-
-Each boosting round adds one tree whose leaves hold a value per class
-(Newton steps on the softmax loss with a diagonal Hessian). A tree grows
-level by level; each level is ONE aggregation job:
-
-1. rows carry their current node; a broadcast join with the small table of
-   the previous level's splits moves them one level down;
-2. ``posexplode`` of the row's bin array, then a grouped sum of gradients and
-   Hessians per (fit, node, feature, bin) -- a partial aggregation before the
-   shuffle, so the shuffle carries histograms, not rows;
-3. the histogram, whose size is bounded by fits x nodes x features x bins
-   whatever the row count, comes back through Arrow; running sums over bins
-   give the gain of every threshold and the best split of each node.
-Many fits (folds and settings) grow in the same jobs: a row carries a ``fit``
-id and appears once per fit that trains or validates on it. Margins live in a
-persisted DataFrame updated once per round and checkpointed to the shared
-checkpoint folder every few rounds, so lineage stays short and a lost
-executor recomputes at most a few rounds. Validation kappa per round drives
-early stopping; the per-round metrics form the training history.
-
-Scoring new rows runs the finished trees inside ``mapInPandas`` (see
+"""Softmax gradient boosting of histogram trees, one Spark task per fit.
+
+Each boosting round adds one tree whose leaves hold a value per class (Newton
+steps on the softmax loss with a diagonal Hessian). Rows arrive binned, so a
+level of a tree needs only sums of gradients and Hessians per node, feature and
+bin, which NumPy forms for all nodes at once.
+
+The stack needs a fit per learner and fold, and they do not depend on each
+other. Each is one task on the labelled rows, of which a fit uses at most
+``MAX_FIT_ROWS``: beyond that, a share of every class and split is drawn by a
+hash of the key. Binning, out-of-fold scoring and batch scoring run over all
+rows on the cluster. A lost task is simply run again, with the same result.
+
+Scoring runs the finished trees inside ``mapInPandas`` (see
 ``panelforge.learners.stack.score_wide``): the model is a handful of small
-arrays, broadcast once, and each Arrow batch is routed through all trees with
-vectorised NumPy. Every fit draws the same seeded column samples round by
-round, as one seeded learner refitted on each fold would.
+arrays, broadcast once, and each Arrow batch is routed through all trees.
 """
 
 from __future__ import annotations
 
+import json
 import math
+import sys
 import time
+from collections.abc import Callable
 from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pandas as pd
-from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelforge.operators import metrics as _metrics
 from panelforge.operators.metrics import EPS_PROB, kappa_from_confusion
-from panelforge.session import work_dir
 
-NODE_STRIDE = 4096  # map key = fit * NODE_STRIDE + node; trees are at most 12 levels deep
 HESSIAN_FLOOR = 1e-16
+MAX_FIT_ROWS = 50_000
 
 
 @dataclass(frozen=True)
@@ -154,49 +147,33 @@ def softmax_np(m: np.ndarray) -> np.ndarray:
     return z / z.sum(axis=1, keepdims=True)
 
 
-# Spark expressions ------------------------------------------------------------------
+# Stopping ------------------------------------------------------------------------------
 
-def _softmax_cols(margins: list[str]) -> list[Column]:
-    top = F.greatest(*[F.col(m) for m in margins]) if len(margins) > 1 else F.col(margins[0])
-    exps = [F.exp(F.col(m) - top) for m in margins]
-    total = exps[0]
-    for e in exps[1:]:
-        total = total + e
-    return [e / total for e in exps]
+def kappa_score(label: np.ndarray, probability: np.ndarray) -> float | None:
+    """Unweighted Cohen's kappa of the most probable class, the lowest on ties."""
+    k = probability.shape[1]
+    confusion = np.bincount(label * k + probability.argmax(axis=1), minlength=k * k).reshape(k, k)
+    return kappa_from_confusion(confusion)
 
 
-def small_table(spark: SparkSession, rows: list[tuple], columns: list[str], types: list[str]) -> DataFrame:
-    """A small table of model parameters as an inline ``VALUES`` relation.
-
-    Inline tables are local relations: Spark broadcasts them without a job,
-    and the plans that join them keep the same generated code every round.
-    """
-    names = ", ".join(columns)
-    typed = ", ".join(f"CAST({c} AS {t}) AS {c}" for c, t in zip(columns, types))
-    if not rows:
-        dummy = ", ".join("NULL" for _ in columns)
-        return spark.sql(f"SELECT {typed} FROM VALUES ({dummy}) AS t({names}) WHERE false")
+def mean_log_loss(label: np.ndarray, probability: np.ndarray) -> float | None:
+    """Mean of ``-ln(max(p_true, 1e-15))``."""
+    if not len(label):
+        return None
+    return float(-np.log(np.maximum(probability[np.arange(len(label)), label], EPS_PROB)).mean())
 
-    def lit(v):
-        if isinstance(v, (list, tuple, np.ndarray)):
-            return "array(" + ", ".join(repr(float(x)) for x in v) + ")"
-        return repr(float(v)) if isinstance(v, float) else str(int(v))
 
-    values = ", ".join("(" + ", ".join(lit(v) for v in r) + ")" for r in rows)
-    return spark.sql(f"SELECT {typed} FROM VALUES {values} AS t({names})")
+@dataclass(frozen=True)
+class StopMetric:
+    """What early stopping watches on the validation rows: ``score(label, probability)`` and its direction."""
 
+    name: str
+    score: Callable[[np.ndarray, np.ndarray], float | None]
+    higher_is_better: bool
 
-def _advance(rows: DataFrame, splits: DataFrame, keep_unsplit: bool) -> DataFrame:
-    """Moves rows one level down: ``node -> 2 * node + (bin > threshold)``.
 
-    ``splits`` is a small table of (fit, node, feature, threshold), bounded by
-    fits x nodes, and is broadcast. Rows in a node without a split stop there
-    (they are dropped, or kept going left when ``keep_unsplit``).
-    """
-    how = "left" if keep_unsplit else "inner"
-    joined = rows.join(F.broadcast(splits), ["fit", "_node"], how)
-    go_right = F.coalesce((F.element_at(F.col("bins"), F.col("_feat") + 1) > F.col("_thr")).cast("int"), F.lit(0))
-    return joined.withColumn("_node", F.col("_node") * 2 + go_right).drop("_feat", "_thr")
+KAPPA = StopMetric("kappa", kappa_score, True)
+LOG_LOSS = StopMetric("logloss", mean_log_loss, False)
 
 
 class EarlyStopping:
@@ -218,318 +195,152 @@ class EarlyStopping:
         return rnd - self.best_round < self.patience and rnd + 1 < self.max_rounds
 
 
-class BoostingTrainer:
-    """Trains many softmax boosted-tree fits at once on a binned table.
-
-    ``data`` has the key, ``label`` (0-based class index), ``bins`` (int array),
-    ``split`` ('train', 'valid', ...) and ``fold`` (for train rows).
-    """
+# Growing trees ------------------------------------------------------------------------
 
-    def __init__(self, spark: SparkSession, data: DataFrame, fits: list[FitSpec], n_features: int,
-                 n_classes: int, key: str = "cust_no", checkpoint_every: int = 5, log=None):
-        self.spark = spark
-        self.fits = fits
-        self.n_features = n_features
-        self.K = n_classes
-        self.key = key
-        self.checkpoint_every = checkpoint_every
-        self.depth = max(f.settings.max_depth for f in fits)
-        if self.depth >= 12:
-            raise ValueError("trees deeper than 11 levels are not supported")
-        self.log = log or (lambda msg: None)
-        self.margins = [f"_m{k}" for k in range(n_classes)]
-        self._gradient_sql = self._gradients_as_sql()
-        work_dir(spark)
-        self.state = self._initial_state(data)
-
-    def _gradients_as_sql(self) -> list[str]:
-        """Softmax gradient ``p - y`` and Hessian ``max(p (1 - p), floor)`` per class, as SQL."""
-        top = "greatest(" + ", ".join(self.margins) + ")" if self.K > 1 else self.margins[0]
-        denominator = " + ".join(f"exp({m} - {top})" for m in self.margins)
-        out = []
-        for k, m in enumerate(self.margins):
-            p = f"(exp({m} - {top}) / ({denominator}))"
-            out.append(f"{p} - CAST(label = {k} AS DOUBLE) AS g{k}")
-            out.append(f"greatest({p} * (1.0 - {p}), {HESSIAN_FLOOR}) AS h{k}")
-        return out
-
-    def _initial_state(self, data: DataFrame) -> DataFrame:
-        folds = sorted({f.fold for f in self.fits if f.fold is not None})
-        by_fold = []
-        for j in folds:
-            ids = [i for i, f in enumerate(self.fits) if f.fold != j]
-            by_fold += [F.lit(j), F.array(*[F.lit(i) for i in ids])]
-        all_ids = F.array(*[F.lit(i) for i in range(len(self.fits))])
-        if by_fold:
-            fold_map = F.create_map(*by_fold)
-            train_fits = F.coalesce(F.element_at(fold_map, F.col("fold")), all_ids)
-        else:
-            train_fits = all_ids
-        full_ids = [i for i, f in enumerate(self.fits) if f.fold is None]
-        if full_ids and by_fold:
-            train_fits = F.coalesce(F.element_at(fold_map, F.col("fold")),
-                                    F.array(*[F.lit(i) for i in full_ids]))
-        base = data.select(self.key, F.col("label").cast("int").alias("label"), "bins", "split", "fold")
-        train = (base.filter(F.col("split") == "train")
-                 .select(self.key, "label", "bins", F.lit("t").alias("role"),
-                         F.explode(train_fits).alias("fit")))
-        valid = (base.filter(F.col("split") == "valid")
-                 .select(self.key, "label", "bins", F.lit("v").alias("role"), F.explode(all_ids).alias("fit")))
-        state = train.unionByName(valid).withColumns({m: F.lit(0.0) for m in self.margins})
-        return state.persist(StorageLevel.MEMORY_AND_DISK)
-
-    # One level of one round --------------------------------------------------------
-
-    def _feature_mask(self, fit_ids: list[int], rnd: int, level: int) -> dict[int, np.ndarray]:
-        masks = {}
-        for i in fit_ids:
-            s = self.fits[i].settings
-            if s.colsample >= 1.0:
-                continue
-            stream = (s.seed, i, rnd, level if s.colsample_per_level else 0)
-            rng = np.random.default_rng(list(stream))
-            keep = max(1, int(round(s.colsample * self.n_features)))
-            masks[i] = np.sort(rng.choice(self.n_features, size=keep, replace=False))
-        return masks
-
-    def _mask_frame(self, masks: dict[int, np.ndarray]) -> DataFrame:
-        rows = [(int(i), int(f)) for i, m in masks.items() for f in m]
-        return small_table(self.spark, rows, ["fit", "feat"], ["int", "int"])
-
-    def _level_splits(self, rows: DataFrame, masks: dict[int, np.ndarray]) -> list:
-        exploded = rows.selectExpr("fit", "_node", *self._gradient_sql, "posexplode(bins) AS (feat, bin)")
-        if masks:
-            exploded = exploded.join(F.broadcast(self._mask_frame(masks)), ["fit", "feat"], "left_semi")
-        K = self.K
-        sums = [F.sum(f"g{k}").alias(f"G{k}") for k in range(K)] + [F.sum(f"h{k}").alias(f"H{k}") for k in range(K)]
-        hist = exploded.groupBy("fit", "_node", "feat", "bin").agg(*sums, F.count(F.lit(1)).alias("C"))
-        # The histogram is bounded by fits x nodes x features x bins, whatever the row count.
-        return self._best_splits(hist.toPandas())
-
-    def _best_splits(self, hist: pd.DataFrame) -> list[dict]:
-        """Best threshold per (fit, node) from a histogram: running sums over bins, then the gain."""
-        if hist.empty:
-            return []
-        K = self.K
-        hist = hist.sort_values(["fit", "_node", "feat", "bin"], kind="stable").reset_index(drop=True)
-        stats = [c for k in range(K) for c in (f"G{k}", f"H{k}")] + ["C"]
-        grouped = hist.groupby(["fit", "_node", "feat"], sort=False)
-        for c in stats:
-            hist[f"L{c}"] = grouped[c].cumsum()
-            hist[f"T{c}"] = grouped[c].transform("sum")
-        fit = hist["fit"].to_numpy()
-        l1 = np.array([f.settings.l1 for f in self.fits])[fit]
-        l2 = np.array([f.settings.l2 for f in self.fits])[fit]
-        min_rows = np.array([f.settings.min_child_rows for f in self.fits])[fit]
-        min_hess = np.array([f.settings.min_child_hessian for f in self.fits])[fit]
-
-        def score(g, h):
-            t = np.sign(g) * np.maximum(np.abs(g) - l1, 0.0)
-            return t * t / (h + l2)
-
-        gain = np.zeros(len(hist))
-        left_h = np.zeros(len(hist))
-        right_h = np.zeros(len(hist))
-        for k in range(K):
-            gl, hl = hist[f"LG{k}"].to_numpy(), hist[f"LH{k}"].to_numpy()
-            gt, ht = hist[f"TG{k}"].to_numpy(), hist[f"TH{k}"].to_numpy()
-            gain += score(gl, hl) + score(gt - gl, ht - hl) - score(gt, ht)
-            left_h += hl
-            right_h += ht - hl
-        lc, tc = hist["LC"].to_numpy(), hist["TC"].to_numpy()
-        valid = (lc >= min_rows) & (tc - lc >= min_rows) & (left_h >= min_hess) & (right_h >= min_hess)
-        hist["gain"] = np.where(valid, gain, -np.inf)
-        # Highest gain per node; ties go to the lowest feature, then the lowest bin.
-        order = hist.sort_values(["fit", "_node", "gain", "feat", "bin"],
-                                 ascending=[True, True, False, True, True], kind="stable")
-        best = order.drop_duplicates(["fit", "_node"], keep="first")
-        keep = ["fit", "_node", "gain", "feat", "bin", *[f"L{c}" for c in stats], *[f"T{c}" for c in stats]]
-        return best[keep].to_dict("records")
-
-    def _grow(self, active: list[int], rnd: int) -> tuple[dict[int, Tree], list[DataFrame], DataFrame]:
-        """Grows one tree per active fit; returns the trees, split tables per level and the leaf table."""
-        K = self.K
-        trees = {i: Tree(splits=[{} for _ in range(self.depth)]) for i in active}
-        totals: dict[tuple[int, int, int], tuple[np.ndarray, np.ndarray, int]] = {}  # (fit, level, node)
-        leaf_count = {i: 1 for i in active}
-        live = {i: {0} for i in active}
-        split_frames: list[DataFrame] = []
-        rows = (self.state.filter((F.col("role") == "t") & F.col("fit").isin(*active))
-                .select("fit", "label", "bins", *self.margins).withColumn("_node", F.lit(0)))
-        cached: list[DataFrame] = []
-        for level in range(self.depth):
-            growing = [i for i in active if level < self.fits[i].settings.max_depth and live[i]]
-            level_splits: list[tuple[int, int, int, int]] = []
-            if growing:
-                masks = self._feature_mask(growing, rnd, level)
-                t_level = time.time()
-                found = self._level_splits(rows.filter(F.col("fit").isin(*growing)), masks)
-                if rnd == 0:
-                    self.log(f"  level {level}: {len(found)} nodes, {time.time() - t_level:.2f}s")
-                chosen: dict[int, list] = {i: [] for i in growing}
-                for r in found:
-                    i, node = int(r["fit"]), int(r["_node"])
-                    tg = np.array([r[f"TG{k}"] for k in range(K)])
-                    th = np.array([r[f"TH{k}"] for k in range(K)])
-                    totals[(i, level, node)] = (tg, th, int(r["TC"]))
-                    if r["gain"] is not None and math.isfinite(r["gain"]) and r["gain"] > 1e-12:
-                        chosen[i].append(r)
-                for i in growing:
-                    s = self.fits[i].settings
-                    candidates = sorted(chosen[i], key=lambda r: (-r["gain"], r["_node"]))
-                    if s.max_leaves is not None:
-                        candidates = candidates[:max(0, s.max_leaves - leaf_count[i])]
-                    split_nodes = set()
-                    for r in candidates:
-                        node, feat, thr = int(r["_node"]), int(r["feat"]), int(r["bin"])
-                        level_splits.append((i, node, feat, thr))
-                        trees[i].splits[level][node] = (feat, thr)
-                        lg = np.array([r[f"LG{k}"] for k in range(K)])
-                        lh = np.array([r[f"LH{k}"] for k in range(K)])
-                        tg, th, tc = totals[(i, level, node)]
-                        totals[(i, level + 1, 2 * node)] = (lg, lh, int(r["LC"]))
-                        totals[(i, level + 1, 2 * node + 1)] = (tg - lg, th - lh, tc - int(r["LC"]))
-                        split_nodes.add(node)
-                        leaf_count[i] += 1
-                    for node in live[i] - split_nodes:
-                        self._set_leaf(trees[i], i, totals[(i, level, node)], node << (self.depth - level))
-                    live[i] = {c for n in split_nodes for c in (2 * n, 2 * n + 1)}
-                    if level + 1 == s.max_depth:
-                        for node in live[i]:
-                            self._set_leaf(trees[i], i, totals[(i, level + 1, node)],
-                                           node << (self.depth - level - 1))
-                        live[i] = set()
-            frame = small_table(self.spark, level_splits, ["fit", "_node", "_feat", "_thr"], ["int"] * 4)
-            split_frames.append(frame)
-            if level + 1 < self.depth and any(live.values()):
-                rows = _advance(rows, frame, keep_unsplit=False).persist(StorageLevel.MEMORY_AND_DISK)
-                cached.append(rows)
-        for c in cached:
-            c.unpersist()
-        leaf_rows = [(i, node, [float(v) for v in values]) for i, t in trees.items() for node, values in t.leaves.items()]
-        leaves = small_table(self.spark, leaf_rows, ["fit", "_node", "_step"], ["int", "int", "array<double>"])
-        return trees, split_frames, leaves
-
-    def _set_leaf(self, tree: Tree, i: int, stats, final_node: int) -> None:
-        g, h, _ = stats
-        s = self.fits[i].settings
-        t = np.sign(g) * np.maximum(np.abs(g) - s.l1, 0.0)
-        tree.leaves[final_node] = list(-s.learning_rate * t / (h + s.l2))
-
-    # Round update and metrics -----------------------------------------------------
-
-    def _apply(self, split_frames: list[DataFrame], leaves: DataFrame) -> DataFrame:
-        """Adds each row's leaf values of its fit's new tree to its margins (rows of stopped fits keep theirs)."""
-        routed = self.state.withColumn("_node", F.lit(0))
-        for frame in split_frames:
-            routed = _advance(routed, frame, keep_unsplit=True)
-        updated = routed.join(F.broadcast(leaves), ["fit", "_node"], "left")
-        updated = updated.withColumns({
-            m: F.col(m) + F.coalesce(F.col("_step")[k], F.lit(0.0)) for k, m in enumerate(self.margins)})
-        return updated.select(*self.state.columns)
-
-    def _metrics(self, state: DataFrame, active: list[int]) -> list:
-        probs = _softmax_cols(self.margins)
-        p = F.array(*probs)
-        pred = (F.array_position(p, F.array_max(p)) - 1).cast("int")
-        loss = -F.log(F.greatest(F.element_at(p, F.col("label") + 1), F.lit(EPS_PROB)))
-        return (state.filter(F.col("fit").isin(*active))
-                .select("fit", "role", "label", pred.alias("pred"), loss.alias("loss"))
-                .groupBy("fit", "role", "label", "pred")
-                .agg(F.count(F.lit(1)).alias("n"), F.sum("loss").alias("loss"))
-                .collect())
-
-    def _summarise(self, rows: list, active: list[int]) -> dict[int, dict]:
-        out = {i: {"t": (np.zeros((self.K, self.K)), 0.0), "v": (np.zeros((self.K, self.K)), 0.0)} for i in active}
-        for r in rows:
-            conf, loss = out[int(r["fit"])][r["role"]]
-            conf[int(r["label"]), int(r["pred"])] += r["n"]
-            out[int(r["fit"])][r["role"]] = (conf, loss + r["loss"])
-        summary = {}
-        for i, parts in out.items():
-            res = {}
-            for role, name in (("t", "train"), ("v", "valid")):
-                conf, loss = parts[role]
-                n = conf.sum()
-                res[f"{name}_kappa"] = kappa_from_confusion(conf) if n else None
-                res[f"{name}_loss"] = float(loss / n) if n else None
-            summary[i] = res
-        return summary
-
-    def train(self) -> list[FitResult]:
-        n_fits = len(self.fits)
-        histories: list[list[dict]] = [[] for _ in range(n_fits)]
-        trees: list[list[Tree]] = [[] for _ in range(n_fits)]
-        stops = [EarlyStopping(f.settings.patience, f.settings.max_rounds) for f in self.fits]
-        active = list(range(n_fits))
-        start = time.time()
-        rnd = 0
-        while active:
-            grown, split_frames, leaves = self._grow(active, rnd)
-            new_state = self._apply(split_frames, leaves).persist(StorageLevel.MEMORY_AND_DISK)
-            summary = self._summarise(self._metrics(new_state, active), active)
-            self.state.unpersist()
-            self.state = new_state
-            if (rnd + 1) % self.checkpoint_every == 0:
-                checkpointed = self.state.checkpoint(eager=True).persist(StorageLevel.MEMORY_AND_DISK)
-                self.state.unpersist()
-                self.state = checkpointed
-            elapsed = int((time.time() - start) * 1000)
-            still = []
-            for i in active:
-                trees[i].append(grown[i])
-                m = summary[i]
-                histories[i].append({"iteration": rnd, **m, "elapsed_ms": elapsed})
-                if stops[i].update(rnd, m["valid_kappa"]):
-                    still.append(i)
-            active = still
-            if rnd % 10 == 0:
-                names = ",".join(f"{self.fits[i].learner}{self.fits[i].fold}" for i in active)
-                self.log(f"round {rnd}: fits {names} active, {elapsed} ms")
-            rnd += 1
-        self.state.unpersist()
-        results = []
-        for i, spec in enumerate(self.fits):
-            b = max(stops[i].best_round, 0)
-            results.append(FitResult(spec, trees[i][:b + 1], histories[i], b, stops[i].last_round))
-        return results
-
-
-class adaptive_execution_off:
-    """Turns adaptive query execution off for a block and restores the setting after.
-
-    Boosting runs thousands of small jobs of a fixed shape; re-planning each
-    stage at run time costs more than it saves there.
-    """
+def _shrunk(g: np.ndarray, l1: float) -> np.ndarray:
+    return np.sign(g) * np.maximum(np.abs(g) - l1, 0.0) if l1 else g
 
-    def __init__(self, spark: SparkSession):
-        self.spark = spark
 
-    def __enter__(self):
-        self.before = self.spark.conf.get("spark.sql.adaptive.enabled")
-        self.spark.conf.set("spark.sql.adaptive.enabled", "false")
-        return self
+def _columns(settings: BoostingSettings, n_features: int, rnd: int, level: int) -> np.ndarray:
+    """The features a level may split on: the same for every fit of one learner in the same round."""
+    if settings.colsample >= 1:
+        return np.arange(n_features)
+    draw = np.random.default_rng([settings.seed, rnd, level if settings.colsample_per_level else 0])
+    return np.sort(draw.choice(n_features, max(1, round(settings.colsample * n_features)), replace=False))
 
-    def __exit__(self, *exc):
-        self.spark.conf.set("spark.sql.adaptive.enabled", self.before)
-        return False
 
+def grow_tree(bins: np.ndarray, g: np.ndarray, h: np.ndarray, settings: BoostingSettings, rnd: int) -> tuple[Tree, np.ndarray]:
+    """One tree on gradients and Hessians (rows x classes); also returns the leaf each row ends in.
 
-def train_concurrently(spark: SparkSession, data: DataFrame, fits: list[FitSpec], n_features: int,
-                       n_classes: int, key: str, threads: int | None = None, log=None) -> list[FitResult]:
-    """Trains each fit with its own trainer, several at a time from driver threads.
-
-    Every fit's jobs are small; running several fits' jobs at once keeps the
-    executors busy while the driver chooses the next splits of another fit.
+    A split sends bins above its threshold to the right. A node is split where
+    the summed gain over the classes is largest, if both sides keep the least
+    number of rows and Hessian. When the leaves would exceed their limit, the
+    splits with the largest gains are made.
     """
-    from concurrent.futures import ThreadPoolExecutor
-
-    def one(spec: FitSpec) -> FitResult:
-        trainer = BoostingTrainer(spark, data, [spec], n_features, n_classes, key=key, log=log)
-        return trainer.train()[0]
+    n, n_features = bins.shape
+    n_bins, classes = int(bins.max(initial=0)) + 1, g.shape[1]
+    node = np.zeros(n, dtype=np.int64)
+    open_nodes, leaves, tree = [0], 1, Tree()
+    for level in range(settings.max_depth):
+        columns = _columns(settings, n_features, rnd, level)
+        slot_of = np.full(1 << level, -1)
+        slot_of[open_nodes] = np.arange(len(open_nodes))
+        rows = np.flatnonzero(slot_of[node] >= 0)
+        shape = (len(open_nodes), len(columns), n_bins)
+        cell = ((slot_of[node[rows]][:, None] * len(columns) + np.arange(len(columns))) * n_bins + bins[np.ix_(rows, columns)]).ravel()
+
+        def summed(weights: np.ndarray | None) -> np.ndarray:
+            spread = None if weights is None else np.repeat(weights[rows], len(columns))
+            return np.bincount(cell, spread, math.prod(shape)).reshape(shape).cumsum(axis=2)
+
+        counts = summed(None)
+        gain, hessian, all_hessian = np.zeros(shape), np.zeros(shape), 0.0
+        for k in range(classes):
+            sg, sh = summed(g[:, k]), summed(h[:, k])
+            tg, th = sg[:, :, -1:], sh[:, :, -1:]
+            worth = lambda a, b: _shrunk(a, settings.l1) ** 2 / (b + settings.l2)
+            gain += worth(sg, sh) + worth(tg - sg, th - sh) - worth(tg, th)
+            hessian += sh
+        all_counts, all_hessian = counts[:, :, -1:], hessian[:, :, -1:]
+        allowed = ((counts >= settings.min_child_rows) & (all_counts - counts >= settings.min_child_rows)
+                   & (hessian >= settings.min_child_hessian) & (all_hessian - hessian >= settings.min_child_hessian))
+        flat = np.where(allowed, gain, -np.inf).reshape(len(open_nodes), -1)
+        best = flat.argmax(axis=1)
+        gains = flat[np.arange(len(open_nodes)), best]
+        chosen = [i for i in np.argsort(-gains, kind="stable") if gains[i] > 1e-12]
+        if settings.max_leaves is not None:
+            chosen = chosen[:max(settings.max_leaves - leaves, 0)]
+        feature, threshold = np.full(1 << level, -1), np.zeros(1 << level, dtype=np.int64)
+        for i in chosen:
+            feature[open_nodes[i]], threshold[open_nodes[i]] = columns[best[i] // n_bins], best[i] % n_bins
+        tree.splits.append({open_nodes[i]: (int(feature[open_nodes[i]]), int(threshold[open_nodes[i]])) for i in chosen})
+        f = feature[node]
+        node = 2 * node + ((f >= 0) & (bins[np.arange(n), np.maximum(f, 0)] > threshold[node]))
+        leaves += len(chosen)
+        open_nodes = sorted(child for i in chosen for child in (2 * open_nodes[i], 2 * open_nodes[i] + 1))
+        if not open_nodes:
+            node <<= settings.max_depth - level - 1
+            break
+    size = 1 << settings.max_depth
+    totals = [(np.bincount(node, g[:, k], size), np.bincount(node, h[:, k], size)) for k in range(classes)]
+    values = np.stack([-settings.learning_rate * _shrunk(a, settings.l1) / np.maximum(b + settings.l2, HESSIAN_FLOOR) for a, b in totals], axis=1)
+    tree.leaves = {int(i): values[i].tolist() for i in np.unique(node)}
+    return tree, node
+
+
+def fit_one(spec: FitSpec, label: np.ndarray, bins: np.ndarray, fold: np.ndarray, valid: np.ndarray, n_classes: int,
+            metric: StopMetric = KAPPA) -> FitResult:
+    """Trains one fit: on the training rows outside its fold, stopped early by the validation rows."""
+    mine = ~valid & (fold != spec.fold if spec.fold is not None else True)
+    bins, label, valid = np.concatenate([bins[mine], bins[valid]]), np.concatenate([label[mine], label[valid]]), np.repeat([False, True], [mine.sum(), valid.sum()])
+    train = int(mine.sum())
+    margin = np.zeros((len(label), n_classes))
+    hot = np.eye(n_classes)[label[:train]]
+    stop = EarlyStopping(spec.settings.patience, spec.settings.max_rounds)
+    trees, history, start, rnd, going = [], [], time.time(), 0, True
+    while going:
+        p = softmax_np(margin[:train])
+        tree, node = grow_tree(bins[:train], p - hot, np.maximum(p * (1 - p), HESSIAN_FLOOR), spec.settings, rnd)
+        grown = Forest.from_trees([tree], spec.settings.max_depth, n_classes)
+        margin[:train] += grown.leaf[0, node]
+        margin[train:] += grown.margins(bins[train:])
+        trees.append(tree)
+        p = softmax_np(margin)
+        parts = {"train": (label[:train], p[:train]), "valid": (label[train:], p[train:])}
+        history.append({"iteration": rnd, **{f"{name}_{m.name.replace('logloss', 'loss')}": m.score(*rows) for name, rows in parts.items() for m in (KAPPA, LOG_LOSS)},
+                        "elapsed_ms": int((time.time() - start) * 1000), "watched": metric.score(*parts["valid"])})
+        watched = history[-1]["watched"]
+        going = stop.update(rnd, watched if watched is None or metric.higher_is_better else -watched)
+        rnd += 1
+    best = max(stop.best_round, 0)
+    return FitResult(spec, trees[:best + 1], history, best, stop.last_round)
+
+
+def bounded_rows(data: DataFrame, key: str, max_rows: int) -> DataFrame:
+    """The training and validation rows, or an even share of each class and split when there are more than ``max_rows``."""
+    rows = data.filter(F.col("split").isin("train", "valid"))
+    total = rows.count()
+    if total <= max_rows:
+        return rows
+    place = F.pmod(F.xxhash64(F.lit("fit rows"), key), F.lit(1 << 30)) / float(1 << 30)
+    share = 0.98 * max_rows / total  # a little less, since a hash meets its share only nearly
+    return rows.filter(place < share)
+
+
+def train_concurrently(spark: SparkSession, data: DataFrame, fits: list[FitSpec], n_features: int, n_classes: int, key: str,
+                       log: Callable[[str], None] | None = None, max_rows: int = MAX_FIT_ROWS,
+                       metrics: list[StopMetric] | None = None) -> list[FitResult]:
+    """Trains every fit as one Spark task on the same bounded, broadcast rows.
 
-    with adaptive_execution_off(spark), ThreadPoolExecutor(max_workers=threads or len(fits)) as pool:
-        return list(pool.map(one, fits))
+    ``data`` has the key, ``label`` (0-based class index), ``bins`` (int array),
+    ``split`` ('train', 'valid', ...) and ``fold`` (for train rows). ``metrics``
+    gives the metric that stops each fit; the default is validation kappa.
+    """
+    rows = bounded_rows(data, key, max_rows).select(key, "label", "bins", "split", "fold").toPandas().sort_values(key)
+    bins = np.stack(rows["bins"].to_numpy()).astype(np.int16) if len(rows) else np.zeros((0, n_features), np.int16)
+    shared = spark.sparkContext.broadcast((rows["label"].to_numpy(np.int64), bins, rows["fold"].fillna(-1).to_numpy(np.int64),
+                                           (rows["split"] == "valid").to_numpy()))
+    watched = metrics or [KAPPA] * len(fits)
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    cloudpickle.register_pickle_by_value(_metrics)
+    if log:
+        log(f"training {len(fits)} fits on {len(rows)} rows")
+
+    def train(batches):
+        for batch in batches:
+            for i in batch["id"]:
+                r = fit_one(fits[i], *shared.value, n_classes, watched[i])
+                trees = [[[[n, *split] for n, split in level.items()] for level in t.splits] for t in r.trees]
+                leaves = [[[n, v] for n, v in t.leaves.items()] for t in r.trees]
+                yield pd.DataFrame({"id": [i], "fit": [json.dumps([trees, leaves, r.history, r.best_iteration, r.last_iteration])]})
+
+    done = spark.range(0, len(fits), 1, len(fits)).mapInPandas(train, "id long, fit string").collect()
+    results = []
+    for row in sorted(done, key=lambda r: r["id"]):
+        trees, leaves, history, best, last = json.loads(row["fit"])
+        built = [Tree([{n: (f, t) for n, f, t in level} for level in splits], dict(map(tuple, values))) for splits, values in zip(trees, leaves)]
+        results.append(FitResult(fits[row["id"]], built, history, best, last))
+    return results
 
 
 # Scoring ----------------------------------------------------------------------------

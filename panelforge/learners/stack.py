@@ -7,8 +7,8 @@ Fitting:
    folds of the train rows (seeded hashes, no class-sized task);
 3. quantile bins of every input, learnt on the train rows;
 4. every base learner is fitted once per fold (on the other four folds,
-   early-stopped on the valid rows) -- all fits grow together in the same
-   Spark jobs -- and scores its held-out fold: the out-of-fold probabilities;
+   early-stopped on the valid rows), each fit in a task of its own, and scores
+   its held-out fold: the out-of-fold probabilities;
 5. the level-2 table (out-of-fold probabilities per learner and the class)
    trains the balanced logistic meta-learner, whose ``C`` is chosen by
    cross-validated kappa on the same folds, then refitted on all level-2 rows.
@@ -37,7 +37,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelforge.learners import boosting as _boosting
-from panelforge.learners.binning import LEARNER_PERCENTILES, bin_borders, with_bins
+from panelforge.learners.binning import bin_borders, with_bins
 from panelforge.learners.boosting import (
     PRESET_A, PRESET_B, BoostingSettings, FitResult, FitSpec, Forest, softmax_np, train_concurrently,
 )
@@ -49,7 +49,8 @@ CLASS = "_class"  # 0-based class index used inside the stack
 SEED = 2022
 C_GRID = (1.0, 2.0, 4.0, 0.5)
 FOLDS = 5
-FORMAT_VERSION = 1
+FORMAT_VERSION = 2
+ROWS_PER_LEVEL2_PARTITION = 200_000
 
 
 @dataclass
@@ -325,17 +326,17 @@ def fit_stack(spark: SparkSession, table: DataFrame, config: StackConfig, log=pr
     train = stratified_folds(split.filter(F.col("split") == "train"), CLASS, key, config.seed, config.folds)
     others = split.filter(F.col("split") != "train").withColumn("fold", F.lit(None).cast("int"))
     assigned = train.unionByName(others)
-    borders = bin_borders(assigned.filter(F.col("split") == "train"), list(config.inputs), LEARNER_PERCENTILES)
+    borders = bin_borders(assigned.filter(F.col("split") == "train"), list(config.inputs))
     data = (with_bins(assigned, list(config.inputs), borders)
             .select(key, F.col(CLASS).alias("label"), "bins", "split", "fold")
             .checkpoint(eager=True))
     n_classes = data.select(F.max("label")).first()[0] + 1
+    n_train = data.filter(F.col("split") == "train").count()
     fits = [FitSpec(s.name, j, s) for s in config.learners for j in range(config.folds)]
     fits += [FitSpec(s.name, None, s) for s in config.learners]
     depth = max(f.settings.max_depth for f in fits)  # the widest tree, for the stored arrays
     stored = load_fit_results(spark, cache_path, config, n_classes) if cache_path else None
     if stored is None:
-        log(f"training {len(fits)} boosted fits on {data.filter(F.col('split') == 'train').count()} train rows")
         results = train_concurrently(spark, data, fits, len(config.inputs), n_classes, key=key, log=log)
         if cache_path:
             save_fit_results(spark, results, depth, n_classes, cache_path)
@@ -353,7 +354,9 @@ def fit_stack(spark: SparkSession, table: DataFrame, config: StackConfig, log=pr
     # Out-of-fold probabilities: each train row scored by the model of its own fold.
     train_rows = data.filter(F.col("split") == "train")
     level2 = score_wide(train_rows, key, forests, mode="route", route="fold", keep=("label", "fold"),
-                        n_classes=n_classes).persist(StorageLevel.MEMORY_AND_DISK)
+                        n_classes=n_classes)
+    # A few numbers per row: few partitions keep the many small steps of the meta-learner short.
+    level2 = level2.coalesce(max(1, -(-n_train // ROWS_PER_LEVEL2_PARTITION))).checkpoint(eager=True).persist(StorageLevel.MEMORY_AND_DISK)
 
     # Meta-learner: C by cross-validated kappa on the same folds, refitted on all rows.
     names = [s.name for s in config.learners]
@@ -386,7 +389,3 @@ def balanced_meta_coefficients(model: StackModel) -> list[tuple]:
     intercepts = model.meta.interceptVector.toArray()
     offset = model.config.label_offset
     return [(k - offset, float(intercepts[k]), *[float(v) for v in coef[k]]) for k in range(coef.shape[0])]
-
-
-def to_jsonable(obj):
-    return json.loads(json.dumps(obj, default=str))

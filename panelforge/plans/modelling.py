@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelforge.functions.columns import argmax_class
-from panelforge.learners.binning import percentile_table
+from panelforge.learners.binning import bin_borders, percentile_table, with_bins
+from panelforge.learners.boosting import KAPPA, LOG_LOSS, PRESET_A, FitSpec, StopMetric, train_concurrently
 from panelforge.learners.stack import (
     CLASS, LABEL, StackConfig, StackModel, balanced_meta_coefficients, fit_stack, path_exists,
 )
@@ -43,15 +44,12 @@ INPUT_TABLES = ("asset_snapshots", "deposit_snapshots", "behaviour_snapshots", "
 
 
 def input_identity(spark: SparkSession, tables_dir: str) -> str:
-    """Names and byte sizes of the input files: the same data gives the same identity in any folder."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    """Row count and sum of row hashes of every input table: equal data has one identity, in any folder and layout."""
     parts = []
     for name in INPUT_TABLES:
-        path = jvm.org.apache.hadoop.fs.Path(table_path(tables_dir, name))
-        fs = path.getFileSystem(conf)
-        summary = fs.getContentSummary(path)
-        parts.append(f"{name}:{summary.getLength()}:{summary.getFileCount()}")
+        table = spark.read.parquet(table_path(tables_dir, name))
+        row = table.agg(F.count("*"), F.sum(F.xxhash64(*sorted(table.columns)).cast("decimal(38,0)"))).first()
+        parts.append(f"{name}:{row[0]}:{row[1]}")
     return ";".join(parts)
 
 
@@ -86,9 +84,8 @@ def trained_stack(spark: SparkSession, tables_dir: str, config: StackConfig | No
     table = FE.feature_table(spark, tables_dir, TRAINING)
     model = fit_stack(spark, table, config, log=lambda m: None, cache_path=f"{path}/boosting")
     model.save(spark, path)
-    loaded = StackModel.load(spark, path, config)
-    _FITTED[path] = loaded
-    return loaded
+    _FITTED[path] = model
+    return model
 
 
 def _class_columns(array_col: str, prefix: str = "p_") -> list:
@@ -148,11 +145,17 @@ def train_or_score(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Scores the scoring table with the fitted stack and with a copy saved and loaded again."""
+    """Scores the scoring table with the fitted stack and with a copy saved and loaded again.
+
+    Raises ``ValueError`` when the level-2 table does not come back as it was saved.
+    """
     model = trained_stack(spark, tables_dir)
     copy_path = f"{stack_path(spark, tables_dir, model.config)}/roundtrip"
     model.save(spark, copy_path)
     loaded = StackModel.load(spark, copy_path, model.config)
+    saved, reread = (m.level2.select(sorted(model.level2.columns)) for m in (model, loaded))
+    if not saved.exceptAll(reread).isEmpty() or not reread.exceptAll(saved).isEmpty():
+        raise ValueError("the reloaded level-2 table differs from the saved one")
     a = predictions(spark, tables_dir, model).withColumnRenamed("pred", "pred_saved")
     b = predictions(spark, tables_dir, loaded).withColumnRenamed("pred", "pred_loaded")
     return a.join(b, KEY, "full_outer")
@@ -230,6 +233,27 @@ def best_iteration(spark: SparkSession, tables_dir: str) -> DataFrame:
                                        "best_kappa double")
 
 
+def iteration_metric(spark: SparkSession, tables_dir: str,
+                     metrics: tuple[StopMetric, ...] = (KAPPA, LOG_LOSS)) -> DataFrame:
+    """The preset-A learner fitted on the train rows once per stopping metric, and where each fit stopped.
+
+    Callers can pass metrics of their own, with their direction.
+    """
+    config = default_config()
+    inputs = list(config.inputs)
+    table = FE.feature_table(spark, tables_dir, TRAINING).join(split_assignment(spark, tables_dir, config).select(
+        KEY, "split", "fold", (F.col(LABEL) + config.label_offset).alias(CLASS)), KEY)
+    table = table.withColumns({c: F.col(c) + F.lit(config.label_offset) for c in config.shifted_inputs}).checkpoint()
+    borders = bin_borders(table.filter(F.col("split") == "train"), inputs)
+    data = with_bins(table, inputs, borders).select(KEY, F.col(CLASS).alias("label"), "bins", "split", "fold")
+    fits = [FitSpec(PRESET_A.name, None, PRESET_A) for _ in metrics]
+    results = train_concurrently(spark, data, fits, len(inputs), len(CLASS_NAMES), key=KEY, metrics=list(metrics))
+    rows = [(m.name, m.higher_is_better, r.best_iteration, r.last_iteration, r.history[r.best_iteration]["watched"])
+            for m, r in zip(metrics, results)]
+    return spark.createDataFrame(rows, "metric string, higher_is_better boolean, best_iteration int, "
+                                       "last_iteration int, best_value double")
+
+
 def balanced_logistic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The meta-learner's intercept and weights per class."""
     model = trained_stack(spark, tables_dir)
