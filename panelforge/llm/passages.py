@@ -87,10 +87,11 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> tup
     are offsets in the original text; it is empty for untouched texts.
     """
     name = free_name(docs, "removed")
-    spans = repeated_passages(docs, min_words).groupBy(F.col("doc_id").alias("_id")).agg(
+    id_name = free_name(docs, "_id")
+    spans = repeated_passages(docs, min_words).groupBy(F.col("doc_id").alias(id_name)).agg(
         F.sort_array(F.collect_list(F.struct("start", "end"))).alias(name))
     none = F.array().cast("array<struct<start:int,end:int>>")
-    joined = docs.join(spans, F.col("doc_id") == F.col("_id"), "left").drop("_id").withColumn(name, F.coalesce(name, none))
+    joined = docs.join(spans, F.col("doc_id") == F.col(id_name), "left").drop(id_name).withColumn(name, F.coalesce(name, none))
     text = F.when(F.size(name) == 0, F.col("text")).otherwise(without_spans(F.col("text"), F.col(name)))
     return joined.withColumn("text", text), name
 

@@ -157,7 +157,7 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_FI
     """
     chosen = (labels.filter("quality in (0, 1) and doc_id is not null").select(F.col("doc_id").alias("_id"), "quality")
               .orderBy(F.xxhash64("_id"), "_id").limit(max_rows))
-    sample = docs.join(F.broadcast(chosen), F.col("doc_id") == F.col("_id")).select(F.col("quality").cast("int"), "text")
+    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("_id")).select(F.col("quality").cast("int"), "text")
 
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -29,7 +29,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelforge.llm.common import documents, ship, stored
+from panelforge.llm.common import documents, free_name, ship, stored
 from panelforge.llm.components import connected_components
 
 SHINGLE_WORDS = 3
@@ -153,7 +153,8 @@ def keep_one_per_group(docs: DataFrame) -> DataFrame:
     Columns are unchanged. Rows without an id stay.
     """
     dropped = stored(duplicate_groups(docs).filter("doc_id != component_id").select("doc_id").distinct())
-    return docs.join(dropped.withColumnRenamed("doc_id", "_dropped"), F.col("doc_id") == F.col("_dropped"), "left_anti")
+    name = free_name(docs, "_dropped")
+    return docs.join(dropped.withColumnRenamed("doc_id", name), F.col("doc_id") == F.col(name), "left_anti")
 
 
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
