@@ -154,8 +154,9 @@ def judge(docs: DataFrame, text: str = "text", keep_text: bool = True) -> tuple[
     name = free_name(docs, "quality")
     measured = docs.withColumn(name, measures(F.col(text)))
     measured = stored(measured if keep_text else measured.drop(text))
-    limits = fences(rate_sketches(measured, name)).select(
-        F.col("lang").alias("_lang"), F.col("source").alias("_source"), F.struct(*[r.name for r in RATES]).alias("_fences"))
+    # Stored, the fences have a known size: Spark broadcasts them while they are small, and texts stay where they are.
+    limits = stored(fences(rate_sketches(measured, name)).select(
+        F.col("lang").alias("_lang"), F.col("source").alias("_source"), F.struct(*[r.name for r in RATES]).alias("_fences")))
     left = measured.select(F.struct(*measured.columns).alias("_row"))
     joined = left.join(limits, F.col("_row.lang").eqNullSafe(F.col("_lang"))
                        & F.col("_row.source").eqNullSafe(F.col("_source")), "left")
