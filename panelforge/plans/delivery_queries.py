@@ -30,20 +30,21 @@ REQUESTED_MONTHS = (4, 5, 6, 7, 8, 9, 10, 11, 12, 1, 2, 3)
 def _area(spark: SparkSession, tables_dir: str, kind: str) -> str:
     """A folder under the shared working folder for one job on these inputs.
 
-    A stream's checkpoint belongs to its source location, so stream areas are
-    also keyed by the source folder; batch areas only by the input files.
+    A stream's progress belongs to its source folder alone, so new deliveries
+    there continue it; batch areas are keyed by the inputs' content.
     """
-    identity = input_identity(spark, tables_dir)
-    if kind == "streams":
-        identity += "@" + os.path.abspath(tables_dir)
+    identity = os.path.abspath(tables_dir) if kind == "streams" else input_identity(spark, tables_dir)
     digest = hashlib.sha1(identity.encode()).hexdigest()[:16]
     return f"{work_dir(spark)}/panelforge/{kind}/{digest}"
 
 
 def feed_stream(spark: SparkSession, tables_dir: str, feed: Feed) -> DataFrame:
-    """A stream of one feed's delivery files in ``tables_dir``."""
-    return (spark.readStream.schema(SCHEMAS[feed.table])
-            .option("pathGlobFilter", f"{feed.table}.parquet").parquet(tables_dir))
+    """A stream of one feed's deliveries, whether the table is one file or a folder of files.
+
+    The character class makes the path a pattern, which Spark lists anew for
+    every batch and resolves to either kind.
+    """
+    return spark.readStream.schema(SCHEMAS[feed.table]).parquet(f"{tables_dir}/{feed.table}.parque[t]")
 
 
 # Batch ingest -----------------------------------------------------------------------
@@ -77,9 +78,7 @@ def tolerant_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _run_upsert(spark: SparkSession, tables_dir: str, feed: Feed, on_batch=None) -> str:
     area = _area(spark, tables_dir, "streams") + f"/{feed.name}"
-    source = tables_dir
-    schema = SCHEMAS[feed.table]
-    stream = (spark.readStream.schema(schema).option("pathGlobFilter", f"{feed.table}.parquet").parquet(source))
+    stream = feed_stream(spark, tables_dir, feed)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         merge_batch(spark, batch, f"{area}/store")

@@ -158,7 +158,7 @@ def approx_distinct_customers(spark: SparkSession, tables_dir: str) -> DataFrame
     """Per feed and month, an estimate of the distinct customers delivered (2% relative error)."""
     tables = FE.Tables(spark, tables_dir)
     parts = [tables.feed(feed).groupBy("month")
-             .agg(F.approx_count_distinct(KEY, 0.02).alias("customers"))
+             .agg(F.approx_count_distinct(KEY, 0.005).alias("customers"))
              .select(F.lit(feed.name).alias("feed"), "month", "customers") for feed in FEEDS]
     return _union_all(parts)
 

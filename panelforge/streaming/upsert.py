@@ -20,8 +20,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
 
 from panelforge.functions.columns import period_of_month
 from panelforge.operators.resolve import resolve_snapshots
@@ -61,19 +59,3 @@ def resolved_from_store(spark: SparkSession, store: str, columns: list[str]) ->
     resolved = resolve_snapshots(stored.select(*columns))
     return resolved.select(KEY[0], KEY[1], period_of_month("month").alias("period"),
                            *[c for c in columns if c not in KEY])
-
-
-def start_upsert_stream(spark: SparkSession, source: str, schema: T.StructType, store: str,
-                        checkpoint: str, available_now: bool = True,
-                        on_batch=None) -> StreamingQuery:
-    """Streams delivery files under ``source`` into the store; ``on_batch`` runs after each merge."""
-    stream = spark.readStream.schema(schema).parquet(source)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(spark, batch, store)
-        if on_batch is not None:
-            on_batch(batch, batch_id)
-
-    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
