@@ -6,7 +6,7 @@ an earlier one. The resolved panel keeps, per key, the row with the greatest
 ``loaded_at`` nobody can say which is current, so the key is dropped (and,
 in the ingest job, quarantined).
 
-The rule is one hash aggregation on the key. Spark runs it as a partial
+The rule is one aggregation on the key. Spark runs it as a partial
 aggregation before the shuffle, so a key holding a large share of all rows
 (such as a placeholder account) reaches the reducer as one row per map task
 and never as one huge group.
@@ -18,61 +18,43 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_ORDERABLE_NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType)
 
+def _newest_first(version: str, dtype: T.DataType) -> Column:
+    """A sort key whose order is exactly the reverse of the version column's own order, nulls included."""
+    c = F.col(version)
+    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
+        c = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), c.cast("timestamp_ntz"))
+    return F.struct(F.col(version).isNull().alias("missing"), (-c).alias("v"))
 
-def _descending(name: str, dtype: T.DataType) -> Column:
-    """A sort key whose order is exactly the reverse of the column's own order.
 
-    Spark orders nulls first; the pair (is null, negated value) puts them last,
-    so the reversal also holds for nulls.
+def _newest_extremes(df: DataFrame, key: tuple[str, ...], version: str) -> DataFrame:
+    """Per key, the greatest and the least row among those at the greatest version, as ``_top`` and ``_low``.
+
+    They are the same row exactly when all those rows are copies of one.
     """
-    c = F.col(name)
-    if isinstance(dtype, _ORDERABLE_NUMERIC):
-        negated = -c
-    elif isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
-        negated = -F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"),
-                                    c.cast("timestamp_ntz"))
-    elif isinstance(dtype, T.DateType):
-        negated = -F.datediff(c, F.lit("1970-01-01").cast("date"))
-    else:
-        raise TypeError(f"cannot resolve snapshots on a {dtype.simpleString()} value column {name}")
-    return F.struct(c.isNull().alias("missing"), negated.alias("v"))
+    row = F.struct(*[c for c in df.columns if c not in key])
+    keyed = df.dropna(subset=list(key))
+    top = F.max(F.struct(F.col(version).alias("version"), row.alias("row")))
+    low = F.min(F.struct(_newest_first(version, df.schema[version].dataType).alias("version"), row.alias("row")))
+    return keyed.groupBy(*key).agg(top.alias("_top"), low.alias("_low")).select(
+        *key, F.col("_top.row").alias("_top"), F.col("_low.row").alias("_low"))
 
 
-def resolve_snapshots(
-    df: DataFrame,
-    key: tuple[str, ...] = ("cust_no", "month"),
-    version: str = "loaded_at",
-) -> DataFrame:
+def resolve_snapshots(df: DataFrame, key: tuple[str, ...] = ("cust_no", "month"), version: str = "loaded_at") -> DataFrame:
     """One current row per key: the greatest ``version`` wins, ties of different rows drop the key.
 
     Rows with a null in a key column are dropped. Columns come back in input order.
     """
-    values = [f for f in df.schema.fields if f.name not in key and f.name != version]
-    names = [f.name for f in values]
-    ver = F.col(version)
-    # Among the rows at the greatest version, the greatest and the least value tuples.
-    # They are the same tuple exactly when all those rows are copies of one row.
-    top = F.max(F.struct(ver.alias("version"), F.struct(*names).alias("row")))
-    top_reversed = F.max(F.struct(ver.alias("version"),
-                                  F.struct(*[_descending(f.name, f.dataType).alias(f.name) for f in values])
-                                  .alias("row")))
-    not_null_key = None
-    for k in key:
-        cond = F.col(k).isNotNull()
-        not_null_key = cond if not_null_key is None else not_null_key & cond
+    resolved = _newest_extremes(df, key, version).filter(F.col("_top") == F.col("_low"))
+    return resolved.select(*[c if c in key else F.col("_top")[c].alias(c) for c in df.columns])
+
 
-    grouped = (df.filter(not_null_key)
-               .groupBy(*key)
-               .agg(top.alias("_top"), top_reversed.alias("_low")))
-    unpacked = grouped.select(
-        *key,
-        *[F.col("_top.row").getField(n).alias(n) for n in names],
-        F.col("_top.version").alias(version),
-        F.col("_low.row").alias("_low_row"),
-    )
-    least_again = F.struct(*[_descending(f.name, f.dataType).alias(f.name) for f in values])
-    resolved = unpacked.filter(least_again == F.col("_low_row")).drop("_low_row")
-    ordered = [c for c in df.columns]
-    return resolved.select(*ordered)
+def newest_candidates(df: DataFrame, key: tuple[str, ...] = ("cust_no", "month"), version: str = "loaded_at") -> DataFrame:
+    """What later deliveries need to know of each key: its newest row, or two different ones where rows tie.
+
+    However many rows tie, two of them show that they do, so a key never takes
+    more than two rows, and resolving the candidates resolves the key.
+    """
+    both = F.explode(F.array_distinct(F.array("_top", "_low"))).alias("_row")
+    return (_newest_extremes(df, key, version).select(*key, both)
+            .select(*[c if c in key else F.col("_row")[c].alias(c) for c in df.columns]))

@@ -16,11 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelforge.operators.panel import total
-from panelforge.plans.modelling import input_identity
 from panelforge.plans.runs import QUARTER_MONTHS
 from panelforge.session import work_dir
 from panelforge.sources import ingest
-from panelforge.sources.stored import path_exists
+from panelforge.sources.stored import current_partitions, newest_version, write_version
 from panelforge.sources.tables import ASSET_FEED, BEHAVIOUR_FEED, FEEDS, SCHEMAS, Feed
 from panelforge.streaming.upsert import merge_batch, resolved_from_store
 
@@ -28,13 +27,12 @@ REQUESTED_MONTHS = (4, 5, 6, 7, 8, 9, 10, 11, 12, 1, 2, 3)
 
 
 def _area(spark: SparkSession, tables_dir: str, kind: str) -> str:
-    """A folder under the shared working folder for one job on these inputs.
+    """A folder under the shared working folder for one job on these tables.
 
-    A stream's progress belongs to its source folder alone, so new deliveries
-    there continue it; batch areas are keyed by the inputs' content.
+    It belongs to the source folder alone, so new deliveries there continue
+    what earlier runs stored.
     """
-    identity = os.path.abspath(tables_dir) if kind == "streams" else input_identity(spark, tables_dir)
-    digest = hashlib.sha1(identity.encode()).hexdigest()[:16]
+    digest = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:16]
     return f"{work_dir(spark)}/panelforge/{kind}/{digest}"
 
 
@@ -52,21 +50,17 @@ def feed_stream(spark: SparkSession, tables_dir: str, feed: Feed) -> DataFrame:
 def panel_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per feed and month: rows read, null keys, repeats, superseded, conflicting and kept rows.
 
-    Also writes each feed's resolved panel (partitioned by period) and its
-    quarantined rows with their reason.
+    Also brings each feed's stored panel (partitioned by period) and its
+    quarantined rows up to date.
     """
-    out = _area(spark, tables_dir, "ingest")
-    report = ingest.ingest_all(spark, tables_dir, out)
-    return report
+    return ingest.ingest_all(spark, tables_dir, _area(spark, tables_dir, "ingest"))
 
 
-def snapshot_upsert_stored(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Writes the three resolved panels partitioned by period and returns the stored asset panel."""
+def snapshot_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Brings the three stored panels up to date with the deliveries and returns the asset panel."""
     out = _area(spark, tables_dir, "ingest")
-    for feed in FEEDS:
-        ingest.ingest_feed(spark, tables_dir, feed, out)
-    stored = spark.read.parquet(f"{out}/asset/panel")
-    return stored.select("cust_no", "month", "period", *ASSET_FEED.values, "loaded_at")
+    ingest.ingest_all(spark, tables_dir, out)
+    return ingest.stored_panel(spark, ASSET_FEED, out)
 
 
 def tolerant_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -94,7 +88,11 @@ def _run_upsert(spark: SparkSession, tables_dir: str, feed: Feed, on_batch=None)
 def panel_stream_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streams asset deliveries into the stored panel and returns the current resolved rows."""
     area = _run_upsert(spark, tables_dir, ASSET_FEED)
-    return resolved_from_store(spark, f"{area}/store", ASSET_FEED_COLUMNS)
+    resolved = resolved_from_store(spark, f"{area}/store", ASSET_FEED_COLUMNS)
+    if resolved is None:
+        return (spark.createDataFrame([], SCHEMAS[ASSET_FEED.table]).withColumn("period", F.lit(0))
+                .select("cust_no", "month", "period", *ASSET_FEED.values, "loaded_at"))
+    return resolved
 
 
 ASSET_FEED_COLUMNS = ["cust_no", "month", *ASSET_FEED.values, "loaded_at"]
@@ -139,16 +137,15 @@ def behaviour_stream_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
         if not quarters:
             return
         resolved = resolved_from_store(spark, f"{area}/store", BEHAVIOUR_FEED_COLUMNS)
-        fresh = behaviour_totals(resolved).filter(F.col("quarter").isin(*quarters)).checkpoint(eager=True)
-        (fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("quarter").parquet(totals_path))
+        if resolved is not None:
+            write_version(behaviour_totals(resolved).filter(F.col("quarter").isin(*quarters)), totals_path, ("quarter",))
 
     _run_upsert(spark, tables_dir, BEHAVIOUR_FEED, on_batch=refresh)
-    if not path_exists(spark, totals_path):
+    stored = current_partitions(spark, totals_path, "quarter")
+    if stored is None:
         schema = "quarter string, cust_no string, months bigint, B1_sum bigint, B2_sum bigint, " \
                  "B4_sum bigint, turnover_sum double, net_inflow_sum double"
         return spark.createDataFrame([], schema)
-    stored = spark.read.parquet(totals_path)
     return stored.select("quarter", "cust_no", "months", "B1_sum", "B2_sum", "B4_sum",
                          "turnover_sum", "net_inflow_sum")
 
@@ -179,14 +176,12 @@ def delivery_volume_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
         target = f"{area}/{name}"
 
         def write(batch: DataFrame, batch_id: int, target=target) -> None:
-            batch.write.mode("overwrite").parquet(target)
+            write_version(batch, target)
 
         query = (agg.writeStream.outputMode("complete").foreachBatch(write)
                  .option("checkpointLocation", f"{area}/checkpoint_{name}").trigger(availableNow=True).start())
         query.awaitTermination()
-    rows = spark.read.parquet(f"{area}/rows")
-    customers = spark.read.parquet(f"{area}/customers")
-    months = spark.read.parquet(f"{area}/months")
+    rows, customers, months = (newest_version(spark, f"{area}/{name}") for name in measures)
     return (rows.join(customers, ["feed", "delivery_date"], "left").join(months, ["feed", "delivery_date"], "left")
             .select("feed", "delivery_date", "rows",
                     F.coalesce("customers", F.lit(0)).cast("bigint").alias("customers"),

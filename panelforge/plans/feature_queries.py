@@ -20,11 +20,6 @@ KEY = FE.KEY
 
 # Snapshot resolution and per-row measures -----------------------------------
 
-def snapshot_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The resolved asset panel: one current row per customer and month, all months and keys."""
-    return FE.resolved_feed(FE.Tables(spark, tables_dir), ASSET_FEED)
-
-
 def asset_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Total and liquid assets per customer and month of the resolved asset panel."""
     panel = FE.resolved_feed(FE.Tables(spark, tables_dir), ASSET_FEED)

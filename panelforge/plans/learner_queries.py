@@ -16,14 +16,14 @@ from panelforge.learners.logistic import BalancedLogistic, KappaEvaluator
 from panelforge.learners.stack import CLASS, score_wide
 from panelforge.operators.metrics import cohen_kappa
 from panelforge.plans import features as FE
-from panelforge.plans.modelling import KEY, stack_path, trained_stack
+from panelforge.plans.modelling import KEY, stack_path, stored_features, trained_stack
 from panelforge.plans.runs import TRAINING
-from panelforge.sources.stored import materialize_once, path_exists
+from panelforge.sources.stored import materialize_once
 
 
 def _binned_rows(spark: SparkSession, tables_dir: str, model) -> DataFrame:
     """Binned training rows with their class, split and fold, and the bins as a feature vector."""
-    table = FE.feature_table(spark, tables_dir, TRAINING).join(
+    table = stored_features(spark, tables_dir, TRAINING).join(
         model.split.select(KEY, F.col("label").alias(CLASS), "split", "fold"), KEY)
     binned = model.binned(table)
     return binned.select(KEY, CLASS, "split", "fold",
@@ -73,7 +73,7 @@ def custom_learner_stack(spark: SparkSession, tables_dir: str, classifier=None)
         F.array(*[F.avg(F.col("_p")[k]) for k in range(model.n_classes)]).alias("p_custom"))
 
     level2 = model.level2.withColumnRenamed("label", CLASS).join(oof, KEY).checkpoint(eager=True)
-    test_table = FE.feature_table(spark, tables_dir, TRAINING).join(
+    test_table = stored_features(spark, tables_dir, TRAINING).join(
         model.split.filter(F.col("split") == "test").select(KEY, F.col("label").alias(CLASS)), KEY)
     test_level1 = model.fold_average(test_table, keep=(CLASS,)).join(test_custom, KEY).checkpoint(eager=True)
     out = []
@@ -106,8 +106,7 @@ def base_learner_search(spark: SparkSession, tables_dir: str, learner: str = "a"
     path = f"{stack_path(spark, tables_dir, cfg)}/search/{digest}"
 
     def build() -> DataFrame:
-        rows = _binned_rows(spark, tables_dir, model)
-        data = model.binned(FE.feature_table(spark, tables_dir, TRAINING).join(
+        data = model.binned(stored_features(spark, tables_dir, TRAINING).join(
             model.split.select(KEY, F.col("label").alias("_label"), "split", "fold"), KEY)) \
             .select(KEY, F.col("_label").alias("label"), "bins", "split", "fold").checkpoint(eager=True)
         points = [B.with_settings(base, **g) for g in grid]
@@ -134,12 +133,9 @@ def base_learner_search(spark: SparkSession, tables_dir: str, learner: str = "a"
             per_fold = [cohen_kappa(pred.filter(F.col("fold") == j), "label", "pred").first()["kappa"] or 0.0
                         for j in range(cfg.folds)]
             results.append((learner, i, json.dumps(grid[i], sort_keys=True), float(sum(per_fold) / len(per_fold))))
-        del rows
         best = max(range(len(results)), key=lambda i: (results[i][3], -i))
         table = [(*r, i == best) for i, r in enumerate(results)]
         return spark.createDataFrame(table, "learner string, grid_index int, settings string, "
                                             "mean_kappa double, best boolean")
 
-    if not overwrite and path_exists(spark, f"{path}/_SUCCESS"):
-        return spark.read.parquet(path)
     return materialize_once(spark, path, build, overwrite=overwrite)

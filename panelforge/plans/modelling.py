@@ -8,6 +8,7 @@ retrained (delete its folder, or pass ``overwrite=True``, to retrain).
 from __future__ import annotations
 
 import hashlib
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,14 +17,15 @@ from panelforge.functions.columns import argmax_class
 from panelforge.learners.binning import bin_borders, percentile_table, with_bins
 from panelforge.learners.boosting import KAPPA, LOG_LOSS, PRESET_A, FitSpec, StopMetric, train_concurrently
 from panelforge.learners.stack import (
-    CLASS, LABEL, StackConfig, StackModel, balanced_meta_coefficients, fit_stack, path_exists,
+    CLASS, LABEL, StackConfig, StackModel, balanced_meta_coefficients, fit_stack,
 )
 from panelforge.operators.metrics import cohen_kappa, log_loss_term
 from panelforge.operators.sampling import stratified_folds as sampling_folds
 from panelforge.operators.sampling import three_way_split
 from panelforge.plans import features as FE
-from panelforge.plans.runs import SCORING, TRAINING
+from panelforge.plans.runs import RUNS, SCORING, TRAINING, Run
 from panelforge.session import table_path, work_dir
+from panelforge.sources.stored import materialize_once, path_exists
 
 KEY = FE.KEY
 # Inputs the model leaves out of the 110 features.
@@ -48,9 +50,34 @@ def input_identity(spark: SparkSession, tables_dir: str) -> str:
     parts = []
     for name in INPUT_TABLES:
         table = spark.read.parquet(table_path(tables_dir, name))
-        row = table.agg(F.count("*"), F.sum(F.xxhash64(*sorted(table.columns)).cast("decimal(38,0)"))).first()
-        parts.append(f"{name}:{row[0]}:{row[1]}")
-    return ";".join(parts)
+        parts.append(table.agg(F.lit(name).alias("name"), F.count("*").alias("n"), F.coalesce(
+            F.sum(F.xxhash64(*sorted(table.columns)).cast("decimal(38,0)")), F.lit(0)).cast("string").alias("checksum")))
+    return ";".join(sorted(f"{r['name']}:{r['n']}:{r['checksum']}" for r in reduce(DataFrame.unionByName, parts).collect()))
+
+
+FEATURES_VERSION = 1  # raise it when the feature recipe changes, so stored tables are built anew
+
+
+def stored_features(spark: SparkSession, tables_dir: str, run: Run, overwrite: bool = False) -> DataFrame:
+    """A run's feature table, built and stored on first use and read from the store afterwards.
+
+    The store is keyed by the inputs' content, so changed inputs build a new table.
+    """
+    identity = f"{FEATURES_VERSION};{input_identity(spark, tables_dir)}"
+    path = f"{work_dir(spark)}/panelforge/features/{hashlib.sha1(identity.encode()).hexdigest()[:16]}/{run.name}"
+    return materialize_once(spark, path, lambda: FE.feature_table(spark, tables_dir, run), overwrite)
+
+
+def feature_store(spark: SparkSession, tables_dir: str, overwrite: bool = False) -> DataFrame:
+    """Stores both feature tables where they are missing and describes each as the store holds it."""
+    parts = []
+    for run in RUNS:
+        table = stored_features(spark, tables_dir, run, overwrite)
+        labelled = F.count(LABEL) if LABEL in table.columns else F.lit(0).cast("bigint")
+        parts.append(table.agg(
+            F.lit(run.name).alias("feature_table"), F.count(F.lit(1)).alias("rows"), labelled.alias("labelled"),
+            F.lit(len(set(table.columns) - {KEY, LABEL})).alias("features"), F.sum("total_assets").alias("total_assets")))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def stack_path(spark: SparkSession, tables_dir: str, config: StackConfig) -> str:
@@ -81,7 +108,7 @@ def trained_stack(spark: SparkSession, tables_dir: str, config: StackConfig | No
             return _FITTED[path]
         if path_exists(spark, f"{path}/manifest"):
             return saved_stack(spark, tables_dir, config)
-    table = FE.feature_table(spark, tables_dir, TRAINING)
+    table = stored_features(spark, tables_dir, TRAINING)
     model = fit_stack(spark, table, config, log=lambda m: None, cache_path=f"{path}/boosting")
     model.save(spark, path)
     _FITTED[path] = model
@@ -93,7 +120,7 @@ def _class_columns(array_col: str, prefix: str = "p_") -> list:
 
 
 def _test_rows(spark: SparkSession, tables_dir: str, model: StackModel) -> DataFrame:
-    table = FE.feature_table(spark, tables_dir, TRAINING)
+    table = stored_features(spark, tables_dir, TRAINING)
     test_keys = model.split.filter(F.col("split") == "test").select(KEY, F.col("label").alias(CLASS))
     return table.join(test_keys, KEY)
 
@@ -113,7 +140,7 @@ def stack_train_evaluate(spark: SparkSession, tables_dir: str) -> DataFrame:
 def predictions(spark: SparkSession, tables_dir: str, model: StackModel | None = None) -> DataFrame:
     """``(cust_no, pred)`` for every scoring customer, classes back in -1..1."""
     model = model or saved_stack(spark, tables_dir)
-    table = FE.feature_table(spark, tables_dir, SCORING)
+    table = stored_features(spark, tables_dir, SCORING)
     scored = model.predict(table)
     return scored.select(KEY, (F.col("class_index") - model.config.label_offset).cast("int").alias("pred"))
 
@@ -163,6 +190,14 @@ def model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Parts of the fit -----------------------------------------------------------------
 
+def labelled_customers(spark: SparkSession, tables_dir: str, config: StackConfig) -> DataFrame:
+    """Key, label and class index of the customers in the training table that have a label."""
+    tables = FE.Tables(spark, tables_dir)
+    rows = FE.quarter_extract(tables.life_events, tables.quarter_rosters, TRAINING.roster_quarter).select(KEY)
+    labels = FE.quarter_labels(tables.quarter_labels, TRAINING.target_quarter).filter(F.col(LABEL).isNotNull())
+    return rows.join(labels, KEY).select(KEY, LABEL, (F.col(LABEL) + config.label_offset).cast("int").alias(CLASS))
+
+
 def split_assignment(spark: SparkSession, tables_dir: str, config: StackConfig | None = None) -> DataFrame:
     """``(cust_no, label, split, fold)`` of every labelled training customer.
 
@@ -170,9 +205,7 @@ def split_assignment(spark: SparkSession, tables_dir: str, config: StackConfig |
     it depends only on the key, the class and the seed, so it needs no model.
     """
     config = config or default_config()
-    table = FE.feature_table(spark, tables_dir, TRAINING).filter(F.col(LABEL).isNotNull())
-    prepared = table.select(KEY, LABEL, (F.col(LABEL) + config.label_offset).cast("int").alias(CLASS))
-    split = three_way_split(prepared, CLASS, KEY, config.seed)
+    split = three_way_split(labelled_customers(spark, tables_dir, config), CLASS, KEY, config.seed)
     train = sampling_folds(split.filter(F.col("split") == "train"), CLASS, KEY, config.seed, config.folds)
     others = split.filter(F.col("split") != "train").withColumn("fold", F.lit(None).cast("int"))
     return train.unionByName(others).select(KEY, F.col(LABEL).cast("int").alias(LABEL), "split", "fold")
@@ -180,7 +213,9 @@ def split_assignment(spark: SparkSession, tables_dir: str, config: StackConfig |
 
 def stratified_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train / valid / test membership of every labelled training customer."""
-    return split_assignment(spark, tables_dir).select(KEY, LABEL, "split")
+    config = default_config()
+    split = three_way_split(labelled_customers(spark, tables_dir, config), CLASS, KEY, config.seed)
+    return split.select(KEY, F.col(LABEL).cast("int").alias(LABEL), "split")
 
 
 def stratified_folds(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -241,7 +276,7 @@ def iteration_metric(spark: SparkSession, tables_dir: str,
     """
     config = default_config()
     inputs = list(config.inputs)
-    table = FE.feature_table(spark, tables_dir, TRAINING).join(split_assignment(spark, tables_dir, config).select(
+    table = stored_features(spark, tables_dir, TRAINING).join(split_assignment(spark, tables_dir, config).select(
         KEY, "split", "fold", (F.col(LABEL) + config.label_offset).alias(CLASS)), KEY)
     table = table.withColumns({c: F.col(c) + F.lit(config.label_offset) for c in config.shifted_inputs}).checkpoint()
     borders = bin_borders(table.filter(F.col("split") == "train"), inputs)
@@ -273,7 +308,7 @@ def grid_search(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fold_average(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per scoring customer and learner, probabilities averaged over the learner's fold models."""
     model = trained_stack(spark, tables_dir)
-    wide = model.fold_average(FE.feature_table(spark, tables_dir, SCORING))
+    wide = model.fold_average(stored_features(spark, tables_dir, SCORING))
     parts = [wide.select(KEY, F.lit(n).alias("learner"), *_class_columns(f"p_{n}")) for n in model.learner_names]
     out = parts[0]
     for p in parts[1:]:
@@ -301,7 +336,7 @@ def stack_logloss(spark: SparkSession, tables_dir: str) -> DataFrame:
 def predicted_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cross-tab of each scoring customer's previous class against the predicted class."""
     model = trained_stack(spark, tables_dir)
-    table = FE.feature_table(spark, tables_dir, SCORING)
+    table = stored_features(spark, tables_dir, SCORING)
     preds = predictions(spark, tables_dir, model)
     return (table.select(KEY, F.col("label_pre_q").cast("int")).join(preds, KEY)
             .groupBy("label_pre_q", "pred").agg(F.count(F.lit(1)).alias("n")))

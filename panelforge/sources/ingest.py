@@ -9,86 +9,118 @@ Every delivered row gets one reason:
   by different rows (the key cannot be resolved and is held back);
 - ``kept``: the one current row of its key.
 
-Null-key and conflicting rows are written to a quarantine table with their
-reason; kept rows form the resolved panel, written partitioned by period so
-later jobs prune by period. All counts are grouped aggregations with partial
-aggregation before the shuffle; the per-key status is joined back to the
-distinct rows on the key, where a hot key is split by adaptive skew handling.
+Null-key and conflicting rows are stored in a quarantine table with their
+reason; kept rows form the resolved panel, partitioned by period so later jobs
+prune by period. A feed is classified by aggregations alone, each with a
+partial step before its shuffle, so a placeholder key with a large share of
+all rows is no heavier than others.
+
+A later run looks at a checksum of every month and classifies, resolves and
+stores only the months that changed.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelforge.functions.columns import period_of_month
-from panelforge.operators.resolve import resolve_snapshots
-from panelforge.sources.tables import FEEDS, Feed, read_table
-
-KEY = ("cust_no", "month")
-VERSION = "loaded_at"
-
-
-def classify_rows(raw: DataFrame, key: tuple[str, ...] = KEY, version: str = VERSION) -> DataFrame:
-    """Distinct delivered rows with ``copies`` (how often each was delivered) and ``reason``."""
-    not_null = raw.filter(F.col(key[0]).isNotNull())
-    distinct = not_null.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("copies"))
-    per_version = distinct.groupBy(*key, version).agg(F.count(F.lit(1)).alias("_at_version"))
-    status = per_version.groupBy(*key).agg(
-        F.max(F.struct(F.col(version).alias("newest"), F.col("_at_version").alias("n"))).alias("_s"))
-    joined = distinct.join(status, list(key))
-    reason = (F.when(F.col("_s.n") > 1, F.lit("conflicting"))
-              .when(F.col(version) == F.col("_s.newest"), F.lit("kept"))
-              .otherwise(F.lit("superseded")))
-    return joined.withColumn("reason", reason).drop("_s")
-
-
-def ingest_report(classified: DataFrame, raw: DataFrame, feed_name: str) -> DataFrame:
-    """Per month: rows read, null keys, exact repeats, superseded, conflicting and kept rows."""
-    read = raw.groupBy("month").agg(F.count(F.lit(1)).alias("rows_read"),
-                                    F.count(F.when(F.col("cust_no").isNull(), True)).alias("null_key"))
-    parts = classified.groupBy("month").agg(
-        F.sum(F.col("copies") - 1).alias("exact_repeat"),
-        F.count(F.when(F.col("reason") == "superseded", True)).alias("superseded"),
-        F.count(F.when(F.col("reason") == "conflicting", True)).alias("conflicting"),
-        F.count(F.when(F.col("reason") == "kept", True)).alias("rows_kept"),
-    )
-    cols = ["exact_repeat", "superseded", "conflicting", "rows_kept"]
-    return (read.join(parts, "month", "left")
-            .select(F.lit(feed_name).alias("feed"), "month", "rows_read", "null_key",
-                    *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in cols]))
-
-
-def quarantine_rows(raw: DataFrame, classified: DataFrame) -> DataFrame:
-    """Rows held back, with their reason: every null-key row and every distinct conflicting row."""
-    nulls = raw.filter(F.col("cust_no").isNull()).withColumn("reason", F.lit("null_key"))
-    conflicts = classified.filter(F.col("reason") == "conflicting").drop("copies")
-    return nulls.unionByName(conflicts)
+from panelforge.sources.stored import current_partitions, newest_version, stored_for_run, write_version
+from panelforge.sources.tables import FEEDS, SCHEMAS, Feed, read_table
 
+COUNTS = ("rows_read", "null_key", "exact_repeat", "superseded", "conflicting", "rows_kept")
 
-def ingest_feed(spark: SparkSession, tables_dir: str, feed: Feed, out_dir: str | None = None) -> DataFrame:
-    """Checks, classifies and (when ``out_dir`` is given) stores one feed; returns its report."""
-    raw = read_table(spark, tables_dir, feed.table)
-    classified = classify_rows(raw)
-    if out_dir is not None:
-        write_panel(resolve_snapshots(raw), f"{out_dir}/{feed.name}/panel")
-        quarantine_rows(raw, classified).write.mode("overwrite").parquet(f"{out_dir}/{feed.name}/quarantine")
-    return ingest_report(classified, raw, feed.name)
 
+def classify_keys(raw: DataFrame) -> DataFrame:
+    """Per customer and month: ``newest`` (``loaded_at``, how many different rows share it, one of them), and row counts.
+
+    ``rows`` counts deliveries and ``distinct_rows`` different ones. Null keys
+    form one group a month.
+    """
+    values = F.struct(*[c for c in raw.columns if c not in ("cust_no", "month", "loaded_at")])
+    distinct = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("copies"))
+    versions = distinct.groupBy("cust_no", "month", "loaded_at").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("copies").alias("copies"), F.max(values).alias("row"))
+    return versions.groupBy("cust_no", "month").agg(
+        F.max(F.struct("loaded_at", "n", "row")).alias("newest"),
+        F.sum("n").alias("distinct_rows"), F.sum("copies").alias("rows"))
+
+
+def kept_rows(keys: DataFrame, columns: list[str]) -> DataFrame:
+    """The resolved panel of classified keys, with its period."""
+    value = {"cust_no": F.col("cust_no"), "month": F.col("month"), "loaded_at": F.col("newest.loaded_at")}
+    return (keys.filter("cust_no is not null and month is not null and newest.n = 1")
+            .select(*[value.get(c, F.col("newest.row")[c]).alias(c) for c in columns], period_of_month("month").alias("period")))
+
+
+def month_report(keys: DataFrame) -> DataFrame:
+    """Per month, how many rows were read and what became of them."""
+    known, single = F.col("cust_no").isNotNull(), F.col("newest.n") == 1
+    total = lambda when, value: F.coalesce(F.sum(F.when(when, value)), F.lit(0)).cast("bigint")
+    counts = {
+        "rows_read": total(F.lit(True), F.col("rows")),
+        "null_key": total(~known, F.col("rows")),
+        "exact_repeat": total(known, F.col("rows") - F.col("distinct_rows")),
+        "superseded": total(known & single, F.col("distinct_rows") - 1),
+        "conflicting": total(known & ~single, F.col("distinct_rows")),
+        "rows_kept": total(known & single, F.lit(1)),
+    }
+    return keys.groupBy("month").agg(*[counts[c].alias(c) for c in COUNTS])
+
+
+def quarantine_rows(raw: DataFrame, keys: DataFrame) -> DataFrame:
+    """Rows held back, with their reason: every null-key row and every distinct conflicting row.
+
+    The conflicting keys are stored first, so their size is known: Spark sends
+    them to all tasks while they are few, and splits skewed keys otherwise.
+    """
+    nulls = raw.filter(F.col("cust_no").isNull()).withColumn("reason", F.lit("null_key"))
+    conflicts = stored_for_run(keys.filter("cust_no is not null and newest.n > 1").select("cust_no", "month"))
+    rows = raw.join(conflicts, ["cust_no", "month"], "left_semi").select(*raw.columns).distinct()
+    return nulls.unionByName(rows.withColumn("reason", F.lit("conflicting")))
 
-def write_panel(resolved: DataFrame, path: str) -> None:
-    """Stores a resolved panel partitioned by period (a whole rewrite)."""
-    (resolved.withColumn("period", period_of_month("month"))
-     .write.mode("overwrite").partitionBy("period").parquet(path))
 
+def ingest_feed(spark: SparkSession, tables_dir: str, feed: Feed, out_dir: str) -> DataFrame:
+    """Checks a feed, brings its stored panel and quarantine up to date, and returns its report per month.
 
-def ingest_all(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    ``out_dir`` holds what earlier runs stored. The months' checksums are
+    written last, so an interrupted run is repeated in full by the next one.
+    """
+    raw = read_table(spark, tables_dir, feed.table)
+    out = f"{out_dir}/{feed.name}"
+    sums = {r["month"]: (r["n"], r["checksum"]) for r in raw.groupBy("month").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64(*raw.columns).cast("decimal(38,0)")).cast("string").alias("checksum")).collect()}
+    state = newest_version(spark, f"{out}/months")
+    known = {} if state is None else {r["month"]: r for r in state.collect()}
+    changed = [m for m, found in sums.items() if m not in known or (known[m]["rows_read"], known[m]["checksum"]) != found]
+    if changed or set(known) - set(sums) or state is None:
+        rows = raw.filter(F.col("month").isin(changed))
+        keys = stored_for_run(classify_keys(rows))
+        write_version(kept_rows(keys, raw.columns), f"{out}/panel", ("period",))
+        write_version(quarantine_rows(rows, keys), f"{out}/quarantine", ("month",))
+        fresh = [(r["month"], *[r[c] for c in COUNTS], sums[r["month"]][1]) for r in month_report(keys).collect()]
+        same = [(m, *[r[c] for c in COUNTS], r["checksum"]) for m, r in known.items() if m in sums and m not in changed]
+        schema = "month int, " + ", ".join(f"{c} bigint" for c in COUNTS) + ", checksum string"
+        write_version(spark.createDataFrame(fresh + same, schema), f"{out}/months")
+    return newest_version(spark, f"{out}/months").select(F.lit(feed.name).alias("feed"), "month", *COUNTS)
+
+
+def stored_panel(spark: SparkSession, feed: Feed, out_dir: str) -> DataFrame:
+    """The resolved panel that ``ingest_feed`` stored: ``cust_no, month, period``, values and ``loaded_at``."""
+    columns = ["cust_no", "month", "period", *feed.values, "loaded_at"]
+    months = newest_version(spark, f"{out_dir}/{feed.name}/months").filter("rows_kept > 0")
+    periods = [r["period"] for r in months.select(period_of_month("month").alias("period")).collect()]
+    panel = current_partitions(spark, f"{out_dir}/{feed.name}/panel", "period", periods)
+    if panel is None:
+        panel = spark.createDataFrame([], SCHEMAS[feed.table]).withColumn("period", period_of_month("month"))
+    return panel.select(*columns)
+
+
+def ingest_all(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
     """The ingest report of the three feeds."""
-    reports = [ingest_feed(spark, tables_dir, feed, out_dir) for feed in FEEDS]
-    out = reports[0]
-    for r in reports[1:]:
-        out = out.unionByName(r)
-    return out
+    return reduce(DataFrame.unionByName, [ingest_feed(spark, tables_dir, feed, out_dir) for feed in FEEDS])
 
 
 class NoMonthLoaded(RuntimeError):

@@ -1,30 +1,90 @@
-"""Stored tables: existence checks on the cluster file system and build-once reads."""
+"""Tables kept in the shared folder: build-once tables, versioned partitions and tables for one run.
+
+Nothing is ever replaced in place. Each write makes a new ``version=N`` folder,
+which counts from the moment its ``_SUCCESS`` marker exists, so readers see the
+old rows or the new ones, also when a job dies halfway. One job at a time may
+write a table. Old versions stay until the folder's owner removes them.
+"""
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from panelforge.session import work_dir
+
+
+def _file_system(spark: SparkSession, path: str) -> tuple:
+    """The path as Hadoop names it, and its file system."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists on the cluster's file system (HDFS, object store or local)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+    hadoop_path, system = _file_system(spark, path)
+    return bool(system.exists(hadoop_path))
+
+
+def _matching(spark: SparkSession, pattern: str) -> list[str]:
+    hadoop_path, system = _file_system(spark, pattern)
+    return sorted(found.getPath().toString() for found in system.globStatus(hadoop_path) or [])
+
+
+def _complete_versions(spark: SparkSession, path: str) -> list[str]:
+    return [marker.rpartition("/")[0] for marker in _matching(spark, f"{path}/version=*/_SUCCESS")]
+
+
+def write_version(rows: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
+    """Writes ``rows`` as the newest version of the table at ``path``."""
+    taken = _matching(rows.sparkSession, f"{path}/version=*")
+    number = int(taken[-1].rpartition("=")[2]) + 1 if taken else 1
+    rows.write.partitionBy(*partition_by).parquet(f"{path}/version={number:010d}")
+
+
+def newest_version(spark: SparkSession, path: str) -> DataFrame | None:
+    """The newest complete version of the table at ``path``; None when there is none."""
+    complete = _complete_versions(spark, path)
+    return spark.read.parquet(complete[-1]) if complete else None
+
+
+def current_partitions(spark: SparkSession, path: str, column: str, values: list | None = None) -> DataFrame | None:
+    """Each partition of ``column`` as its newest version holds it; None when nothing is stored.
+
+    A version need only hold the partitions that changed. ``values`` limits
+    the partitions read.
+    """
+    complete = set(_complete_versions(spark, path))
+    newest: dict[str, str] = {}
+    for folder in _matching(spark, f"{path}/version=*/{column}=*"):
+        version, _, partition = folder.rpartition("/")
+        if version in complete:
+            newest[partition.partition("=")[2]] = folder
+    wanted = newest if values is None else {str(v) for v in values} & set(newest)
+    if not wanted:
+        return None
+    return spark.read.option("basePath", path).parquet(*[newest[v] for v in sorted(wanted)]).drop("version")
+
+
+def materialize_once(spark: SparkSession, path: str, build: Callable[[], DataFrame], overwrite: bool = False) -> DataFrame:
+    """The table stored at ``path``; it is built and stored first when absent or when ``overwrite`` is set."""
+    if overwrite or not _complete_versions(spark, path):
+        write_version(build(), path)
+    return newest_version(spark, path)
 
 
-def materialize_once(spark: SparkSession, path: str, build: Callable[[], DataFrame],
-                     overwrite: bool = False, partition_by: tuple[str, ...] = ()) -> DataFrame:
-    """Reads the table stored at ``path``; builds and stores it first when it is absent.
+def stored_for_run(df: DataFrame) -> DataFrame:
+    """Writes ``df`` once to the shared folder and returns the stored table.
 
-    A table counts as stored once its ``_SUCCESS`` marker exists, so a write
-    that died halfway is rebuilt rather than read.
+    Later steps then read the result instead of computing it again, also after
+    the loss of an executor. The folder is new, and Spark's JVM deletes it when
+    the application ends.
     """
-    if overwrite or not path_exists(spark, f"{path}/_SUCCESS"):
-        writer = build().write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
-    return spark.read.parquet(path)
+    spark = df.sparkSession
+    path = f"{work_dir(spark)}/panelforge-{uuid.uuid4().hex}"
+    hadoop_path, system = _file_system(spark, path)
+    system.deleteOnExit(hadoop_path)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

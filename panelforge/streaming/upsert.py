@@ -1,15 +1,10 @@
 """Streaming upsert of snapshot deliveries into a stored, period-partitioned panel.
 
-The store keeps, per key, the distinct rows at the key's newest ``loaded_at``
-(its *candidates*). A key with one candidate is resolved; a key with several
-is a tie and stays unresolved until a later delivery supersedes it. Because
-``candidates(candidates(A) + B) == candidates(A + B)``, each micro-batch only
-merges the periods it touches:
-
-1. read the stored candidates of those periods (partition pruning);
-2. union the batch, keep the newest distinct rows per key;
-3. checkpoint the result (cutting the lineage to the files about to be
-   replaced) and overwrite just those period partitions.
+The store keeps, per key, its *candidates*: the newest row, or two different
+rows where several share the newest ``loaded_at``. A key with one candidate is
+resolved; a tie stays unresolved until a later delivery supersedes it. Because
+``candidates(candidates(A) + B)`` resolves as ``A + B`` does, each micro-batch
+merges only the periods it touches and writes them as a new version of the store.
 
 The merge is idempotent, so a batch replayed after a failure changes nothing;
 the streaming checkpoint records committed batches, so a restarted query
@@ -22,40 +17,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelforge.functions.columns import period_of_month
-from panelforge.operators.resolve import resolve_snapshots
-from panelforge.sources.stored import path_exists
+from panelforge.operators.resolve import newest_candidates, resolve_snapshots
+from panelforge.sources.stored import current_partitions, write_version
 
 KEY = ("cust_no", "month")
-VERSION = "loaded_at"
-
-
-def candidates(rows: DataFrame, key: tuple[str, ...] = KEY, version: str = VERSION) -> DataFrame:
-    """Per key, the distinct rows at the key's newest version (null keys dropped)."""
-    distinct = rows.filter(F.col(key[0]).isNotNull()).dropDuplicates()
-    newest = distinct.groupBy(*key).agg(F.max(version).alias("_newest"))
-    return (distinct.join(newest, list(key))
-            .filter(F.col(version) == F.col("_newest")).drop("_newest"))
 
 
 def merge_batch(spark: SparkSession, batch: DataFrame, store: str) -> None:
     """Merges one batch of deliveries into the stored candidates, rewriting only touched periods."""
-    rows = batch.withColumn("period", period_of_month("month"))
-    periods = [r["period"] for r in rows.filter(F.col("month").isNotNull())
-               .select("period").distinct().collect()]
+    rows = batch.dropna(subset=list(KEY)).withColumn("period", period_of_month("month"))
+    periods = [r["period"] for r in rows.select("period").distinct().collect()]
     if not periods:
         return
-    merged = rows
-    if path_exists(spark, store):
-        stored = spark.read.parquet(store).filter(F.col("period").isin(*periods))
-        merged = stored.unionByName(rows.select(*stored.columns))
-    fresh = candidates(merged).checkpoint(eager=True)
-    (fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("period").parquet(store))
-
-
-def resolved_from_store(spark: SparkSession, store: str, columns: list[str]) -> DataFrame:
-    """The current resolved panel: keys with a single newest candidate."""
-    stored = spark.read.parquet(store)
+    before = current_partitions(spark, store, "period", periods)
+    merged = rows if before is None else before.unionByName(rows)
+    write_version(newest_candidates(merged), store, ("period",))
+
+
+def resolved_from_store(spark: SparkSession, store: str, columns: list[str]) -> DataFrame | None:
+    """The current resolved panel: keys with a single newest candidate; None when nothing is stored."""
+    stored = current_partitions(spark, store, "period")
+    if stored is None:
+        return None
     resolved = resolve_snapshots(stored.select(*columns))
-    return resolved.select(KEY[0], KEY[1], period_of_month("month").alias("period"),
-                           *[c for c in columns if c not in KEY])
+    return resolved.select(*KEY, period_of_month("month").alias("period"), *[c for c in columns if c not in KEY])

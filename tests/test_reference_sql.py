@@ -13,7 +13,7 @@ from tests.compare import assert_same_rows, duckdb_result
 
 QUERIES = {**{n: getattr(fq, n) for n in dir(fq) if not n.startswith("_")},
            **{n: getattr(rp, n) for n in dir(rp) if not n.startswith("_")},
-           **{n: getattr(dq, n) for n in ("panel_ingest", "tolerant_scan", "panel_stream_upsert",
+           **{n: getattr(dq, n) for n in ("snapshot_upsert", "panel_ingest", "tolerant_scan", "panel_stream_upsert",
                                           "behaviour_stream_totals", "delivery_volume_stream")},
            **{n: getattr(ml, n) for n in ("stratified_split", "stratified_folds")}}
 SQL = reference_sql()
@@ -31,3 +31,13 @@ def test_matches_reference_sql_on_odd_tables(spark, odd, name):
     result = QUERIES[name](spark, odd).toPandas()
     expected = duckdb_result(odd, SQL[name])
     assert_same_rows(result, expected)
+
+
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+def test_stored_feature_tables_match_reference_sql(spark, tables, request):
+    folder = request.getfixturevalue(tables)
+    summary = """SELECT '{0}' AS feature_table, count(*) AS rows, {1} AS labelled, CAST(110 AS INT) AS features,
+                        sum(total_assets) AS total_assets FROM ({2})"""
+    expected = " UNION ALL ".join([summary.format("training", "count(label)", SQL["training_features"]),
+                                   summary.format("scoring", "CAST(0 AS BIGINT)", SQL["scoring_features"])])
+    assert_same_rows(ml.feature_store(spark, folder).toPandas(), duckdb_result(folder, expected))
