@@ -15,7 +15,6 @@ from panelforge.learners import boosting as B
 from panelforge.learners.logistic import BalancedLogistic, KappaEvaluator
 from panelforge.learners.stack import CLASS, score_wide
 from panelforge.operators.metrics import cohen_kappa
-from panelforge.plans import features as FE
 from panelforge.plans.modelling import KEY, stack_path, stored_features, trained_stack
 from panelforge.plans.runs import TRAINING
 from panelforge.sources.stored import materialize_once
