@@ -3,9 +3,11 @@
 Every text gets a few measures. Two fixed base rules reject very short texts
 and texts that mostly repeat themselves. The other rules compare rates (mean
 word length, symbols per word, share of repeated lines) with fences around the
-quartiles of the document's own (language, source) group. The quartiles come
-from KLL quantile sketches, which merge: sketches of new deliveries can be
-added to stored ones without reading old documents again.
+quartiles of the document's own (language, source) group. A group that is small
+or whose quartiles lie far from its language's may consist of junk, so it is
+judged by the fences of its language, and such a language by those of the whole
+corpus. The quartiles come from KLL quantile sketches, which merge: sketches of
+new deliveries can be added to stored ones without reading old documents again.
 
 Everything here is DataFrame functions, so it runs inside the JVM.
 """
@@ -33,18 +35,22 @@ class Rate:
     """A judged rate: how to compute it and the least spread its fences assume.
 
     The least spread keeps a group whose documents are nearly all alike from
-    rejecting everything that differs a little.
+    rejecting everything that differs a little. Where a rate depends on the
+    language, no language is judged by the fences of the whole corpus.
     """
 
     name: str
     least_spread: float
     two_sided: bool = False
+    by_language: bool = False
 
 
-RATES = (Rate("mean_word_chars", 0.6, two_sided=True), Rate("symbols_per_word", 0.05), Rate("dup_line_share", 0.15))
+RATES = (Rate("mean_word_chars", 0.6, two_sided=True, by_language=True), Rate("symbols_per_word", 0.05), Rate("dup_line_share", 0.15))
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 FENCE_WIDTH = 3.0
+MIN_GROUP = 30  # documents from which on a group's own quartiles count
+MAX_SHIFT = 1.0  # how many spreads a group's quartiles may lie outside those of its language
 
 
 def _in_groups(packed: Column) -> Column:
@@ -131,15 +137,39 @@ def merge_sketches(parts: DataFrame) -> DataFrame:
     return parts.groupBy("lang", "source").agg(*[F.kll_merge_agg_double(r.name).alias(r.name) for r in RATES])
 
 
+def _quartiles(rate: Rate) -> Column:
+    """Number of documents, quartiles and spread of a sketched rate."""
+    low, high = (F.kll_sketch_get_quantile_double(rate.name, F.lit(q)) for q in (0.25, 0.75))
+    return F.struct(F.kll_sketch_get_n_double(rate.name).alias("n"), low.alias("low"), high.alias("high"),
+                    F.greatest(high - low, F.lit(rate.least_spread)).alias("spread")).alias(rate.name)
+
+
+def _trusted(rate: Rate, own: Column, wider: Column) -> Column:
+    """The quartiles of a group, or those of the wider group where its own are too few or too far off."""
+    shift = MAX_SHIFT * wider["spread"]
+    near = own["high"] <= wider["high"] + shift
+    if rate.two_sided:
+        near = near & (own["low"] >= wider["low"] - shift)
+    return F.when((own["n"] >= MIN_GROUP) & near, own).otherwise(wider)
+
+
 def fences(sketches: DataFrame) -> DataFrame:
-    """The accepted range of each rate per (lang, source): the quartiles widened by three spreads."""
+    """The accepted range of each rate per (lang, source): the trusted quartiles widened by three spreads."""
+    def merged(*keys: str) -> DataFrame:
+        return sketches.groupBy(*keys).agg(*[F.kll_merge_agg_double(r.name).alias(r.name) for r in RATES])
+
     def bounds(rate: Rate) -> Column:
-        low, high = (F.kll_sketch_get_quantile_double(rate.name, F.lit(q)) for q in (0.25, 0.75))
-        spread = FENCE_WIDTH * F.greatest(high - low, F.lit(rate.least_spread))
-        least = low - spread if rate.two_sided else F.lit(float("-inf"))
-        return F.struct(least.alias("least"), (high + spread).alias("most")).alias(rate.name)
+        language, corpus = F.col("_language")[rate.name], F.col("_corpus")[rate.name]
+        q = _trusted(rate, F.col("_group")[rate.name], language if rate.by_language else _trusted(rate, language, corpus))
+        least = q["low"] - FENCE_WIDTH * q["spread"] if rate.two_sided else F.lit(float("-inf"))
+        return F.struct(least.alias("least"), (q["high"] + FENCE_WIDTH * q["spread"]).alias("most")).alias(rate.name)
 
-    return sketches.select("lang", "source", *[bounds(r) for r in RATES])
+    quartiles = F.struct(*[_quartiles(r) for r in RATES])
+    groups = sketches.select("lang", "source", quartiles.alias("_group"))
+    languages = merged("lang").select(F.col("lang").alias("_lang"), quartiles.alias("_language"))
+    wider = F.broadcast(languages.crossJoin(F.broadcast(merged().select(quartiles.alias("_corpus")))))
+    return (groups.join(wider, F.col("lang").eqNullSafe(F.col("_lang")))
+            .select("lang", "source", *[bounds(r) for r in RATES]))
 
 
 def judge(docs: DataFrame, text: str = "text", keep_text: bool = True) -> tuple[DataFrame, str]:
@@ -155,7 +185,7 @@ def judge(docs: DataFrame, text: str = "text", keep_text: bool = True) -> tuple[
     measured = docs.withColumn(name, measures(F.col(text)))
     measured = stored(measured if keep_text else measured.drop(text))
     # Stored, the fences have a known size: Spark broadcasts them while they are small, and texts stay where they are.
-    limits = stored(fences(rate_sketches(measured, name)).select(
+    limits = stored(fences(stored(rate_sketches(measured, name))).select(
         F.col("lang").alias("_lang"), F.col("source").alias("_source"), F.struct(*[r.name for r in RATES]).alias("_fences")))
     left = measured.select(F.struct(*measured.columns).alias("_row"))
     joined = left.join(limits, F.col("_row.lang").eqNullSafe(F.col("_lang"))

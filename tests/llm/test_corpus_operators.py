@@ -70,6 +70,18 @@ def test_rate_fences_reject_symbols_and_keep_prose(docs, empty):
     assert quality_rules.keep_good_documents(empty).count() == 0
 
 
+def test_junk_does_not_set_its_own_fences(spark):
+    """Invented prose and junk: single junk documents, a source that is mostly junk, and a language that is all junk."""
+    rng = random.Random(11)
+    junk = [" ".join(f"{w} #$%" for w in _prose(rng, 80).split()) for _ in range(62)]
+    rows = [(i, _prose(rng, 80), "en", f"s{i % 4}") for i in range(200)]
+    rows += [(1000, junk[0], "en", "tiny"), (1001, junk[1], "xx", "tiny"), (1002, _prose(rng, 80), "en", "small"), (1003, _prose(rng, 80), "yy", "small")]
+    rows += [(2000 + i, t, "en", "spam") for i, t in enumerate(junk[2:])] + [(3000 + i, _prose(rng, 80), "en", "spam") for i in range(40)]
+    texts = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    kept = {r["doc_id"] for r in quality_rules.keep_good_documents(texts).collect()}
+    assert kept == {r[0] for r in rows if "#$%" not in r[1]}
+
+
 def test_quantile_sketches_merge(docs):
     measured = docs.withColumn("m", quality_rules.measures(F.col("text")))
     halves = [quality_rules.rate_sketches(measured.filter(F.col("doc_id") % 2 == i), "m") for i in (0, 1)]
