@@ -144,6 +144,25 @@ def test_repeated_passages_go_and_first_ones_stay(spark, docs, empty):
     assert passages.remove_repeated_passages(empty)[0].count() == 0
 
 
+def test_later_copies_of_short_lines_and_paragraphs_go(spark):
+    line, chinese, list_of_two = "Shared under the Example licence. See the file.", "本文件可以自由复制和分发。不提供任何担保。", "Red ones\nBlue ones"
+    rows = [(1, f"First own text\n{line}\n{chinese}\n\n{list_of_two}\n\nRead more"), (2, f"Second own text\n{line}\nRead more"),
+            (3, f"Third own text\n{chinese}\n\n{list_of_two}"), (4, f"{line} Fourth own text goes on in the same line"), (5, "Blue ones\nRed ones"),
+            (6, f"Sixth own text\n{line}\nlast\n{line}")]
+    out, _ = passages.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"))
+    got = {r["doc_id"]: r["text"] for r in out.collect()}
+    assert got[1] == rows[0][1] and got[4] == rows[3][1] and got[5] == rows[4][1]
+    assert got[2].split("\n") == ["Second own text", "", "Read more"]
+    assert got[3].strip() == "Third own text" and got[6].split() == ["Sixth", "own", "text", "last"]
+
+
+def test_repeated_chinese_sentences_inside_a_line_go(spark):
+    passage = "".join(f"第{n}句话是在多篇文章里重复出现的内容。" for n in "一二三四")
+    rows = [(1, passage), (2, f"这是自己的开头。{passage}这是自己的结尾。")]
+    out, _ = passages.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r["doc_id"]: r["text"] for r in out.collect()} == {1: passage, 2: "这是自己的开头。这是自己的结尾。"}
+
+
 def test_encoding_equals_the_library_and_decodes_back(docs, empty):
     library = piece_encoding.PieceEncoder(open(piece_encoding.default_model(), "rb").read()).library
     out, name = piece_encoding.encode_documents(docs, piece_encoding.default_model())
