@@ -26,13 +26,28 @@ from panelforge.llm.common import documents, free_name, ship
 DEFAULT_KEY = b"replace this key in production"
 ROUNDS = 8
 
-NUMBERS = re.compile(r"""
-    (?P<iban>\b[A-Z]{2}\d{2}(?:[ ]?[A-Z0-9]{4}){2,7}(?:[ ]?[A-Z0-9]{1,3})?\b)
-  | (?<![\d.])(?P<date>\d{4}-\d{2}-\d{2}|\d{1,2}[/.]\d{1,2}[/.]\d{4})(?![\d])
-  | (?<![\d.])(?P<ip>\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3})(?!\d)
+# The countries of each IBAN length; a word after the number is no part of it.
+IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK|FI|FK|FO|GL|NL|SD", 19: "MK|SI", 20: "AT|BA|EE|KZ|LT|LU|MN|XK", 21: "CH|HR|LI|LV",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA", 23: "AE|GI|IL|IQ|OM|SO|TL", 24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG", 25: "LY|PT|ST",
+    26: "IS|TR", 27: "BI|DJ|FR|GR|IT|MC|MR|SM", 28: "AL|AZ|BY|CY|DO|GT|HN|HU|LB|NI|PL|SV", 29: "BR|EG|PS|QA|UA",
+    30: "JO|KW|MU|YE", 31: "MT|SC", 32: "LC", 33: "RU"}
+IBANS = "|".join(rf"(?:{codes})\d\d(?:[ ]?[A-Z0-9]){{{n - 4}}}\b" for n, codes in IBAN_COUNTRIES.items())
+COUNTRY_CODE = re.compile(r"1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}")
+
+NUMBERS = re.compile(rf"(?P<iban>\b(?=[A-Z]{{2}}\d\d)(?:{IBANS}" r"""
+  | [A-Z]{2}\d{2}(?:[ ]?[A-Z0-9]{4}){2,7}(?:[ ]?[A-Z0-9]{1,3})?\b))
+  | (?<![\d.])(?P<date>\d{4}(?:-\d{1,2}-|/\d{1,2}/|\.\d{1,2}\.)\d{1,2}
+      | \d{1,2}(?:[/.]\d{1,2}[/.]|-\d{1,2}-|\.[ ]\d{1,2}\.[ ])\d{4})(?![\d])
+  | (?<![\d.])(?P<ip>\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3})(?!\.?\d)
   | (?<!\d)(?P<card>\d{4}([ -]?)\d{4}\5\d{4}\5\d{1,4}|\d{13,19}|3\d{3}([ -])\d{6}\6\d{5})(?!\d)
   | (?<!\d)(?P<national>\d{3}-\d{2}-\d{4})(?!\d)
-  | (?P<phone>(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|(?<!\d)\d{2,4})[ .-]?\d{3,4}[ .-]\d{3,4}|\+\d{8,15})(?!\d)
+  | (?P<phone>\+1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}
+      | (?:\+|(?<![\d.,])00)[1-9](?:(?![ ](?:\d{4}[/.-]\d\d?[/.-]\d|\d\d?[/.-]\d\d?[/.-]\d{4}))[ ./()-]{0,3}\d){6,14}
+      | (?<![\d.,])0[1-9](?:(?:[ ]\d\d){4}|(?:\.\d\d){4}|(?:-\d\d){4})
+      | (?<![\d.,])[6-9]\d\d(?:[ ]\d\d){3}
+      | (?:\(0\d{1,4}\)|(?<![\d.,])0\d{2,4}(?=[ /-]))[ ]?[/-]?[ ]?(?:\d{5,8}|\d{2,4}(?:(?![ ](?:\d{4}[/.-]\d\d?[/.-]\d|\d\d?[/.-]\d\d?[/.-]\d{4}))[ -]\d{2,4}){1,3})
+      | (?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|(?<!\d)\d{2,4})[ .-]?\d{3,4}[ .-]\d{3,4}|\+\d{8,15})(?!\d)
 """, re.VERBOSE)
 EMAIL = re.compile(r"(?<![\w.+-])([\w.+-]+)@[\w-]+(?:\.[\w-]+)+")
 SECRET = re.compile(r"[0-9A-Fa-f]{32,}")
@@ -96,8 +111,8 @@ def _iban(text: str, key: bytes) -> str | None:
 
 
 def _date(text: str, key: bytes) -> str | None:
-    parts = [int(p) for p in re.split(r"\D", text)]
-    orders = [(0, 1, 2)] if text[4:5] == "-" else [(2, 1, 0), (2, 0, 1)]
+    parts = [int(p) for p in re.split(r"\D+", text)]
+    orders = [(0, 1, 2)] if text[:4].isdigit() else [(2, 1, 0), (2, 0, 1)]
     for year, month, day in orders:
         try:
             found = dt.date(parts[year], parts[month], parts[day]).toordinal()
@@ -106,7 +121,7 @@ def _date(text: str, key: bytes) -> str | None:
         if FIRST_DAY <= found <= LAST_DAY:
             new = dt.date.fromordinal(FIRST_DAY + permuted(found - FIRST_DAY, LAST_DAY - FIRST_DAY + 1, key, "date"))
             values = {year: f"{new.year:04d}", month: f"{new.month:02d}", day: f"{new.day:02d}"}
-            marks = re.findall(r"\D", text)
+            marks = re.findall(r"\D+", text)
             return f"{values[0]}{marks[0]}{values[1]}{marks[1]}{values[2]}"
     return None
 
@@ -119,11 +134,20 @@ def _ip(text: str, key: bytes) -> str | None:
 
 
 def _phone(text: str, key: bytes) -> str | None:
+    """Country code and leading zeros stay, so all ways to write a number stay linked."""
     digits = re.sub(r"\D", "", text)
-    if not 7 <= len(digits) <= 15:
+    abroad = 0 if text[0] == "+" else 2 if digits.startswith("00") else None
+    if not 7 <= len(digits) - (abroad or 0) <= 15:
         return None
-    own = min(len(digits), 10)  # a country code stays, so both ways to write a number stay linked
-    return _refill(text, digits[:-own] + _permuted_digits(digits[-own:], key, "phone"))
+    if abroad is not None:
+        kept = COUNTRY_CODE.match(digits, abroad).end()
+    else:
+        kept = 0 if digits[0] == "0" else max(len(digits) - 10, 0)
+    own = digits[kept:].lstrip("0")
+    if not own:
+        return None
+    least = 10 ** (len(own) - 1)
+    return _refill(text, digits[:-len(own)] + str(least + permuted(int(own) - least, 9 * least, key, "phone")))
 
 
 def _letters(text: str, key: bytes, alphabet: str, kind: str) -> str:

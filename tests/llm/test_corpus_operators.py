@@ -202,6 +202,28 @@ def test_pseudonyms_keep_format_validity_and_links(docs, empty):
     assert pseudonyms.hide_personal_data(empty).count() == 0
 
 
+# All values are made up for the test, or are the published examples of their format.
+@pytest.mark.parametrize("kind, value", [
+    ("iban", "BE68 5390 0754 7034"), ("iban", "AT61 1904 3002 3457 3201"), ("iban", "ES91 2100 0418 4502 0005 1332"), ("iban", "DE89370400440532013000"),
+    ("date", "31-12-1999"), ("date", "1999/12/31"), ("date", "1999.12.31"), ("date", "31. 12. 1999"), ("date", "31/12/1999"),
+    ("phone", "06 12 34 56 78"), ("phone", "06.12.34.56.78"), ("phone", "+33 6 12 34 56 78"), ("phone", "0033 6 12 34 56 78"), ("phone", "+49 30 123456"),
+    ("phone", "+49 (0)30 123456"), ("phone", "030 123456"), ("phone", "030/123456"), ("phone", "(030) 123456"), ("phone", "0171 123 45 67"),
+    ("phone", "612 34 56 78"), ("phone", "+1 (743) 555-3824")])
+def test_common_ways_to_write_personal_values(kind, value):
+    text = f"Here {value} BIC and 1999-12-31"
+    new, spans = pseudonyms.pseudonymise(text, b"k")
+    assert [(s["kind"], text[s["start"]:s["end"]]) for s in spans] == [(kind, value), ("date", "1999-12-31")]
+    assert value not in new and " BIC and " in new
+    again = pseudonyms.pseudonymise(f"{value} 1999-12-31", b"k")[1]
+    assert kind == "iban" or f"{value} 1999-12-31"[again[0]["start"]:again[0]["end"]] == value
+
+
+def test_ways_to_write_a_phone_number_stay_linked():
+    # The numbers are made up for the test.
+    for ways in (["06 12 34 56 78", "+33 6 12 34 56 78", "0033 612345678"], ["030 123456", "+49 30 123456", "+49 (0)30 123456"]):
+        assert len({re.sub(r"\D", "", pseudonyms.pseudonymise(w, b"k")[0])[-8:] for w in ways}) == 1
+
+
 def test_sketches_estimate_and_merge(spark):
     words = [f"w{i}" for i in range(1000)]
     rows = [(0, " ".join(words)), (1, " ".join(words[:500])), (2, " ".join(words[496:])), (3, None), (4, "few words"), (5, "")]
