@@ -51,10 +51,8 @@ def work_dir(spark: SparkSession) -> str:
         return current.rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-    folder = tempfile.mkdtemp(prefix="panelforge-")
-    sc.setCheckpointDir(folder)
-    spark.conf.set("spark.checkpoint.dir", folder)
-    return folder
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="panelforge-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def table_path(tables_dir: str, name: str) -> str:

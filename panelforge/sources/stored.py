@@ -75,16 +75,20 @@ def materialize_once(spark: SparkSession, path: str, build: Callable[[], DataFra
     return newest_version(spark, path)
 
 
+def folder_for_run(spark: SparkSession) -> str:
+    """A new folder in the shared folder; Spark's JVM deletes it when the application ends."""
+    path = f"{work_dir(spark)}/panelforge-{uuid.uuid4().hex}"
+    hadoop_path, system = _file_system(spark, path)
+    system.deleteOnExit(hadoop_path)
+    return path
+
+
 def stored_for_run(df: DataFrame) -> DataFrame:
-    """Writes ``df`` once to the shared folder and returns the stored table.
+    """Writes ``df`` once to a folder for this run and returns the stored table.
 
     Later steps then read the result instead of computing it again, also after
-    the loss of an executor. The folder is new, and Spark's JVM deletes it when
-    the application ends.
+    the loss of an executor.
     """
-    spark = df.sparkSession
-    path = f"{work_dir(spark)}/panelforge-{uuid.uuid4().hex}"
-    hadoop_path, system = _file_system(spark, path)
-    system.deleteOnExit(hadoop_path)
+    path = folder_for_run(df.sparkSession)
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
