@@ -6,7 +6,9 @@ addresses by their range. It is then replaced by a value of the same format
 that a keyed Feistel permutation picks. Separators, length and validity stay,
 different values get different pseudonyms, and equal values get equal ones in
 every document, so records that share a number remain linked. Without the key
-a pseudonym cannot be traced back.
+a pseudonym cannot be traced back. Jobs take it from the setting
+``spark.panelforge.pseudonym.key``; runs that should link to each other need the
+same one. Where it is unset, each run draws a key of its own.
 """
 
 from __future__ import annotations
@@ -14,7 +16,8 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import re
-from collections.abc import Iterator
+import secrets
+from collections.abc import Iterable, Iterator
 from itertools import chain
 
 import pyarrow as pa
@@ -23,8 +26,9 @@ from pyspark.sql import functions as F
 
 from panelforge.llm.common import documents, free_name, ship
 
-DEFAULT_KEY = b"replace this key in production"
+KEY_SETTING = "spark.panelforge.pseudonym.key"
 ROUNDS = 8
+BLOCK = 64  # characters permuted at once; longer values take several blocks
 
 # The countries of each IBAN length; a word after the number is no part of it.
 IBAN_COUNTRIES = {
@@ -151,16 +155,22 @@ def _phone(text: str, key: bytes) -> str | None:
 
 
 def _letters(text: str, key: bytes, alphabet: str, kind: str) -> str:
-    """Permutes the characters of ``alphabet`` in a text among themselves, all at once."""
-    value = 0
-    places = [i for i, c in enumerate(text) if c in alphabet]
-    for i in places:
-        value = value * len(alphabet) + alphabet.index(text[i])
-    value = permuted(value, len(alphabet) ** len(places), key, kind)
+    """Permutes the characters of ``alphabet`` in a text among themselves, a block at a time.
+
+    A block's permutation depends on the blocks before it, so equal blocks of a
+    long value do not show.
+    """
     out = list(text)
-    for i in reversed(places):
-        value, at = divmod(value, len(alphabet))
-        out[i] = alphabet[at]
+    places = [i for i, c in enumerate(text) if c in alphabet]
+    for block in (places[i:i + BLOCK] for i in range(0, len(places), BLOCK)):
+        value = 0
+        for i in block:
+            value = value * len(alphabet) + alphabet.index(text[i])
+        new = permuted(value, len(alphabet) ** len(block), key, kind)
+        for i in reversed(block):
+            new, at = divmod(new, len(alphabet))
+            out[i] = alphabet[at]
+        kind = hashlib.blake2b(f"{kind}:{value}".encode(), key=key[:64], digest_size=16).hexdigest()
     return "".join(out)
 
 
@@ -181,27 +191,37 @@ def _near_digits(text: str) -> Iterator[tuple[int, int]]:
         yield max(start - NEAR, 0), end + NEAR
 
 
+def _apart(matches: Iterable[re.Match], taken: list[tuple]) -> Iterator[re.Match]:
+    """The matches that overlap no taken span and no match before them; both lists are in order."""
+    at = end = 0
+    for m in matches:
+        while at < len(taken) and taken[at][1] <= m.start():
+            at += 1
+        if m.start() >= end and (at == len(taken) or m.end() <= taken[at][0]):
+            end = m.end()
+            yield m
+
+
 def pseudonymise(text: str, key: bytes) -> tuple[str, list[dict]]:
     """The text with every personal value replaced, and the replaced spans as ``start``, ``end``, ``kind``.
 
     Offsets count code points of the given text. Only dates and IP addresses
     can change their length, since a day or an octet has one to three digits.
+    Values may have any length and number: the work grows in proportion.
     """
     found: list[tuple[int, int, str, str]] = []
     if "@" in text:
         for m in EMAIL.finditer(text):
-            name = _letters(m[1].lower(), key, LOWER + "0123456789", "email")
-            found.append((m.start(1), m.end(1), "email", name))
-    for m in SECRET.finditer(text):
+            found.append((m.start(1), m.end(1), "email", _letters(m[1].lower(), key, LOWER + "0123456789", "email")))
+    for m in list(_apart(SECRET.finditer(text), found)):
         around = text[max(m.start() - 1, 0):m.start()] + text[m.end():m.end() + 1]
         if around.isalnum() or m[0] not in (m[0].lower(), m[0].upper()):
             continue
         alphabet = "0123456789ABCDEF" if m[0].upper() == m[0] else "0123456789abcdef"
         found.append((m.start(), m.end(), "secret", _letters(m[0], key, alphabet, "secret")))
-    taken = sorted((a, b) for a, b, _, _ in found)
-    for m in chain.from_iterable(NUMBERS.finditer(text, a, b) for a, b in _near_digits(text)):
-        if any(a < m.end() and m.start() < b for a, b in taken):
-            continue
+    found.sort()
+    numbers = chain.from_iterable(NUMBERS.finditer(text, a, b) for a, b in _near_digits(text))
+    for m in list(_apart(numbers, found)):
         new = FORMATS[m.lastgroup](m[0], key)
         if new is not None:
             found.append((m.start(), m.end(), m.lastgroup, new))
@@ -213,12 +233,19 @@ def pseudonymise(text: str, key: bytes) -> tuple[str, list[dict]]:
     return "".join([*parts, text[at:]]), [{"start": a, "end": b, "kind": k} for a, b, k, _ in found]
 
 
-def pseudonymise_documents(docs: DataFrame, key: bytes = DEFAULT_KEY) -> tuple[DataFrame, str]:
+def job_key(spark: SparkSession) -> bytes:
+    """The key in the job's settings, or a new random one."""
+    given = spark.conf.get(KEY_SETTING, None)
+    return given.encode() if given else secrets.token_bytes(32)
+
+
+def pseudonymise_documents(docs: DataFrame, key: bytes | None = None) -> tuple[DataFrame, str]:
     """Every row of ``docs`` with its text pseudonymised, and a column of replaced spans, whose name is returned too.
 
     Null and empty texts stay as they are, with no spans. All other columns
-    are passed through.
+    are passed through. Without ``key``, the job's own is used.
     """
+    key = key or job_key(docs.sparkSession)
     name = free_name(docs, "replaced")
     schema = docs.withColumn(name, F.lit(None).cast("array<struct<start:int,end:int,kind:string>>")).schema
     at = docs.columns.index("text")
@@ -234,7 +261,7 @@ def pseudonymise_documents(docs: DataFrame, key: bytes = DEFAULT_KEY) -> tuple[D
     return docs.mapInArrow(replaced, schema), name
 
 
-def hide_personal_data(docs: DataFrame, key: bytes = DEFAULT_KEY) -> DataFrame:
+def hide_personal_data(docs: DataFrame, key: bytes | None = None) -> DataFrame:
     """``docs`` with pseudonymised texts and otherwise unchanged columns."""
     return pseudonymise_documents(docs, key)[0].select(*docs.columns)
 
