@@ -4,24 +4,26 @@ A document's fingerprint has 64 bits; a bit is set when over half of the
 document's word-shingle hashes have it set. Two documents are linked when their
 fingerprints differ in at most two bits, and linked documents form groups.
 
-Only distinct fingerprints are compared. Two that differ in two bits agree in
-at least one of three bit bands, so candidates meet in (band, value) buckets.
-In a bucket, a table holds each fingerprint's Hamming distances to fixed
-reference fingerprints. Distances to any reference differ by no more than the
-two fingerprints themselves do, so a pair whose coordinates differ by more than
-two is discarded, and the survivors are verified bit by bit.
-
-Buckets of near copies can grow without bound. Crowded buckets therefore take a
-second exact way whose work grows in proportion to their fingerprints: two
-fingerprints differ in at most two bits exactly when some value lies within
-one bit of both, so each fingerprint is sent to the 65 values around it, and
-those that meet are linked in a chain.
+Only distinct fingerprints are compared. The bits are cut into six bands. Two
+fingerprints that differ in two bits agree in at least four of them, so they
+meet in a bucket for one of the fifteen choices of four bands. Those 42 bits
+keep buckets small in corpora of any size. In a bucket, a table holds each
+fingerprint's Hamming distances to fixed reference fingerprints. Distances to
+any reference differ by no more than the two fingerprints themselves do, so a
+pair whose coordinates differ by more than two is discarded, and the survivors
+are verified bit by bit.
+
+Only large groups of near copies crowd a bucket. Those take a second exact way
+whose work grows in proportion to their fingerprints: two fingerprints differ
+in at most two bits exactly when some value lies within one bit of both, so each
+fingerprint is sent to the 65 values around it, and those that meet are linked
+in a chain.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import repeat
+from itertools import combinations, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -35,8 +37,9 @@ from panelforge.llm.components import connected_components
 SHINGLE_WORDS = 3
 MAX_BITS = 2
 HASH_SEED = 42
-BANDS = ((0, 21), (21, 22), (43, 21))  # first bit and width
-CROWDED = 64
+BANDS = [sum(1 << bit for bit in range(64 * i // 6, 64 * (i + 1) // 6)) for i in range(6)]
+CHOICES = [sum(four) for four in combinations(BANDS, 4)]
+CROWDED = 1000
 REFERENCES = np.random.default_rng(2024).integers(0, 2**64, size=16, dtype=np.uint64)
 
 
@@ -61,14 +64,14 @@ def fingerprint(text: bytes | None, width: int = SHINGLE_WORDS) -> int:
 
 def _fingerprint_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        prints = np.fromiter((fingerprint(t.as_py()) for t in batch.column(1)), dtype=np.uint64, count=batch.num_rows)
-        yield pa.record_batch([batch.column(0), pa.array(prints.view(np.int64))], names=["doc_id", "fp"])
+        prints = np.fromiter((fingerprint(t.as_py()) for t in batch.column(2)), dtype=np.uint64, count=batch.num_rows)
+        yield pa.record_batch([batch.column(0), batch.column(1), pa.array(prints.view(np.int64))], names=["doc_id", "text_hash", "fp"])
 
 
 def fingerprints(docs: DataFrame) -> DataFrame:
-    """``doc_id, fp`` per row of ``docs``; ``fp`` holds the 64 bits as a long."""
-    return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
-            .mapInArrow(_fingerprint_batches, "doc_id long, fp long"))
+    """``doc_id, text_hash, fp`` per row of ``docs``; ``fp`` holds the 64 bits as a long, and the hash tells texts under one id apart."""
+    return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"), F.col("text").cast("binary").alias("text"))
+            .mapInArrow(_fingerprint_batches, "doc_id long, text_hash long, fp long"))
 
 
 def near_pairs(keys: np.ndarray, prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -109,9 +112,9 @@ def _linked_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def _bucket_keys(fp: Column) -> Column:
-    """One number per band: the band's bits with the band's number above them."""
-    return F.array(*[F.shiftrightunsigned(fp, first).bitwiseAND(F.lit((1 << bits) - 1).cast("long"))
-                     .bitwiseOR(F.lit(i << 32).cast("long")) for i, (first, bits) in enumerate(BANDS)])
+    """One number per choice of four bands. Where two buckets share a number by chance, the pivot table still tells them apart."""
+    signed = [c - (1 << 64) if c >> 63 else c for c in CHOICES]
+    return F.array(*[F.xxhash64(F.lit(i), fp.bitwiseAND(F.lit(c).cast("long"))) for i, c in enumerate(signed)])
 
 
 def near_links(distinct: DataFrame) -> DataFrame:
@@ -130,31 +133,48 @@ def near_links(distinct: DataFrame) -> DataFrame:
     return compared.union(chained).distinct()
 
 
-def duplicate_groups(docs: DataFrame) -> DataFrame:
-    """``doc_id, fp, component_id`` per row of ``docs``; a group is named by its least ``doc_id``.
-
-    Rows that repeat an id belong to the same group. A row without an id has a
-    fingerprint, and its group's id comes from the other members (null if there
-    are none).
-    """
+def _grouped(docs: DataFrame) -> DataFrame:
+    """The fingerprints of ``docs`` with their group: ``component``, and its least id as ``component_id``."""
     hashed = stored(fingerprints(docs))
     distinct = stored(hashed.groupBy("fp").agg(F.min("doc_id").alias("first_id")))
     components = stored(connected_components(near_links(distinct)))
     grouped = distinct.join(components.withColumnRenamed("node", "fp"), "fp", "left")
     named = F.coalesce("component", "fp")
     least = grouped.groupBy(named.alias("component")).agg(F.min("first_id").alias("component_id"))
-    table = stored(grouped.select("fp", named.alias("component")).join(least, "component").select("fp", "component_id"))
-    return hashed.join(table, "fp").select("doc_id", "fp", "component_id")
+    table = stored(grouped.select("fp", named.alias("component")).join(least, "component").select("fp", "component", "component_id"))
+    return hashed.join(table, "fp")
+
+
+def duplicate_groups(docs: DataFrame) -> DataFrame:
+    """``doc_id, fp, component_id`` per row of ``docs``; a group is named by its least ``doc_id``.
+
+    Rows that repeat an id are grouped by their own texts. A row without an id
+    has a fingerprint, and its group's id comes from the other members (null if
+    there are none).
+    """
+    return _grouped(docs).select("doc_id", "fp", "component_id")
 
 
 def keep_one_per_group(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` without near copies: of each group, the document with the least id stays.
+    """The rows of ``docs`` without near copies: of each group, one row with the least id stays.
 
-    Columns are unchanged. Rows without an id stay.
+    Columns are unchanged. Rows are told apart by id and text: of a row that is
+    there several times one stays, and a text of its own stays under an id that
+    other texts share. Rows without an id stay.
     """
-    dropped = stored(duplicate_groups(docs).filter("doc_id != component_id").select("doc_id").distinct())
-    name = free_name(docs, "_dropped")
-    return docs.join(dropped.withColumnRenamed("doc_id", name), F.col("doc_id") == F.col(name), "left_anti")
+    key = ["doc_id", "text_hash"]
+    rows = stored(_grouped(docs).filter("doc_id is not null").groupBy(*key, "component").agg(F.count("*").alias("copies")))
+    first = rows.groupBy("component").agg(F.min(F.struct(*key, "copies")).alias("first")).select("first.*")
+    single = first.filter("copies = 1").select(*key)
+    gone = stored(rows.select(*key).join(single, key, "left_anti"))
+    repeated = stored(first.filter("copies > 1").select(*key))
+    names = [free_name(docs, c) for c in ("_doc_id", "_text_hash")]
+
+    def matching(keys: DataFrame, how: str) -> DataFrame:
+        return docs.join(keys.toDF(*names), (F.col("doc_id") == F.col(names[0])) & (F.xxhash64("text") == F.col(names[1])), how)
+
+    kept = matching(gone, "left_anti")
+    return kept if repeated.isEmpty() else kept.union(matching(repeated, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
