@@ -3,11 +3,14 @@
 Every text gets a few measures. Two fixed base rules reject very short texts
 and texts that mostly repeat themselves. The other rules compare rates (mean
 word length, symbols per word, share of repeated lines) with fences around the
-quartiles of the document's own (language, source) group. A group that is small
-or whose quartiles lie far from its language's may consist of junk, so it is
-judged by the fences of its language, and such a language by those of the whole
-corpus. The quartiles come from KLL quantile sketches, which merge: sketches of
-new deliveries can be added to stored ones without reading old documents again.
+quartiles of the document's own (language, source) group. A small group may
+consist of junk, so its quartiles are blended with those of its language, which
+weigh as much as ``PRIOR_DOCUMENTS`` documents; a group whose quartiles lie far from
+its language's is judged by the language alone, and such a language by the whole
+corpus. The quartiles come from sketches that count documents per logarithmic
+bucket of a rate. Sketches merge by adding counts, so those of new deliveries can
+be added to stored ones without reading old documents again, and they draw no
+random numbers: the same documents always get the same cutoffs.
 
 Everything here is DataFrame functions, so it runs inside the JVM.
 """
@@ -49,7 +52,8 @@ RATES = (Rate("mean_word_chars", 0.6, two_sided=True, by_language=True), Rate("s
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 FENCE_WIDTH = 3.0
-MIN_GROUP = 30  # documents from which on a group's own quartiles count
+PRIOR_DOCUMENTS = 30
+BUCKET_RATIO = 1.02  # a bucket's upper edge over its lower one: quartiles are right to one percent
 MAX_SHIFT = 1.0  # how many spreads a group's quartiles may lie outside those of its language
 
 
@@ -67,7 +71,8 @@ def repeated_window_words(words: Column) -> Column:
 
     Windows are compared by a 64-bit hash, 36 bits at a time: one sort finds
     the positions that share the upper bits, a second sort among those finds
-    the ones that share the lower bits.
+    the ones that share the lower bits. A text may have up to 2**28 words, more
+    than fit into a string of Spark's largest size at common word lengths.
     """
     def windows(h: Column) -> Column:
         return F.transform(F.slice(h, F.lit(1), F.greatest(F.size(h) - 2, F.lit(0))),
@@ -126,48 +131,59 @@ def _rate(name: str, m: Column) -> Column:
 
 
 def rate_sketches(measured: DataFrame, measure_column: str) -> DataFrame:
-    """One quantile sketch per rate for each (lang, source), over the documents that pass the base rules."""
+    """Documents per (lang, source), rate and ``bucket``, over the documents that pass the base rules.
+
+    Bucket ``b`` holds the rates up to ``BUCKET_RATIO ** b``; rates of zero have a null bucket.
+    """
     m = F.col(measure_column)
-    return (measured.filter(~base_failed(m)).groupBy("lang", "source")
-            .agg(*[F.kll_sketch_agg_double(_rate(r.name, m)).alias(r.name) for r in RATES]))
+    bucket = lambda rate: F.ceil(F.log(F.nullif(rate, F.lit(0.0))) / F.log(F.lit(BUCKET_RATIO))).cast("int")
+    rates = F.array(*[F.struct(F.lit(r.name).alias("rate"), bucket(_rate(r.name, m)).alias("bucket")) for r in RATES])
+    return (measured.filter(~base_failed(m)).select("lang", "source", F.explode(rates).alias("r"))
+            .groupBy("lang", "source", "r.rate", "r.bucket").agg(F.count("*").alias("n")))
 
 
 def merge_sketches(parts: DataFrame) -> DataFrame:
     """Merges the sketches of several deliveries (a union of ``rate_sketches`` tables)."""
-    return parts.groupBy("lang", "source").agg(*[F.kll_merge_agg_double(r.name).alias(r.name) for r in RATES])
+    return parts.groupBy("lang", "source", "rate", "bucket").agg(F.sum("n").alias("n"))
+
 
+def _quartiles(sketches: DataFrame, *keys: str) -> DataFrame:
+    """Per group, one column for each rate with the number of documents and the quartiles."""
+    # The middle of a bucket stands for its documents.
+    value = F.coalesce(F.pow(F.lit(BUCKET_RATIO), F.col("bucket") - 0.5), F.lit(0.0))
+    rates = sketches.groupBy(*keys, "rate").agg(F.sum("n").alias("n"), F.percentile(value, F.array(F.lit(0.25), F.lit(0.75)), F.col("n")).alias("q"))
+    found = F.struct("n", F.col("q")[0].alias("low"), F.col("q")[1].alias("high"))
+    return rates.groupBy(*keys).agg(*[F.max(F.when(F.col("rate") == r.name, found)).alias(r.name) for r in RATES])
 
-def _quartiles(rate: Rate) -> Column:
-    """Number of documents, quartiles and spread of a sketched rate."""
-    low, high = (F.kll_sketch_get_quantile_double(rate.name, F.lit(q)) for q in (0.25, 0.75))
-    return F.struct(F.kll_sketch_get_n_double(rate.name).alias("n"), low.alias("low"), high.alias("high"),
-                    F.greatest(high - low, F.lit(rate.least_spread)).alias("spread")).alias(rate.name)
 
+def _spread(rate: Rate, q: Column) -> Column:
+    return F.greatest(q["high"] - q["low"], F.lit(rate.least_spread))
 
-def _trusted(rate: Rate, own: Column, wider: Column) -> Column:
-    """The quartiles of a group, or those of the wider group where its own are too few or too far off."""
-    shift = MAX_SHIFT * wider["spread"]
+
+def _blended(rate: Rate, own: Column, wider: Column) -> Column:
+    """The quartiles of a group, drawn towards the wider group's the fewer documents it has; the wider group's where its own are far off."""
+    shift = MAX_SHIFT * _spread(rate, wider)
     near = own["high"] <= wider["high"] + shift
     if rate.two_sided:
         near = near & (own["low"] >= wider["low"] - shift)
-    return F.when((own["n"] >= MIN_GROUP) & near, own).otherwise(wider)
+    share = F.when(near, own["n"] / (own["n"] + PRIOR_DOCUMENTS)).otherwise(0.0)
+    mixed = lambda side: (share * own[side] + (1 - share) * wider[side]).alias(side)
+    return F.struct(own["n"].alias("n"), mixed("low"), mixed("high"))
 
 
 def fences(sketches: DataFrame) -> DataFrame:
-    """The accepted range of each rate per (lang, source): the trusted quartiles widened by three spreads."""
-    def merged(*keys: str) -> DataFrame:
-        return sketches.groupBy(*keys).agg(*[F.kll_merge_agg_double(r.name).alias(r.name) for r in RATES])
-
+    """The accepted range of each rate per (lang, source): the blended quartiles widened by three spreads."""
     def bounds(rate: Rate) -> Column:
         language, corpus = F.col("_language")[rate.name], F.col("_corpus")[rate.name]
-        q = _trusted(rate, F.col("_group")[rate.name], language if rate.by_language else _trusted(rate, language, corpus))
-        least = q["low"] - FENCE_WIDTH * q["spread"] if rate.two_sided else F.lit(float("-inf"))
-        return F.struct(least.alias("least"), (q["high"] + FENCE_WIDTH * q["spread"]).alias("most")).alias(rate.name)
-
-    quartiles = F.struct(*[_quartiles(r) for r in RATES])
-    groups = sketches.select("lang", "source", quartiles.alias("_group"))
-    languages = merged("lang").select(F.col("lang").alias("_lang"), quartiles.alias("_language"))
-    wider = F.broadcast(languages.crossJoin(F.broadcast(merged().select(quartiles.alias("_corpus")))))
+        q = _blended(rate, F.col("_group")[rate.name], language if rate.by_language else _blended(rate, language, corpus))
+        least = q["low"] - FENCE_WIDTH * _spread(rate, q) if rate.two_sided else F.lit(float("-inf"))
+        return F.struct(least.alias("least"), (q["high"] + FENCE_WIDTH * _spread(rate, q)).alias("most")).alias(rate.name)
+
+    rates = F.struct(*[r.name for r in RATES])
+    groups = _quartiles(sketches, "lang", "source").select("lang", "source", rates.alias("_group"))
+    languages = _quartiles(sketches, "lang").select(F.col("lang").alias("_lang"), rates.alias("_language"))
+    # The corpus is one row.
+    wider = F.broadcast(languages.crossJoin(F.broadcast(_quartiles(sketches).select(rates.alias("_corpus")))))
     return (groups.join(wider, F.col("lang").eqNullSafe(F.col("_lang")))
             .select("lang", "source", *[bounds(r) for r in RATES]))
 
