@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import sys
-import uuid
 from collections.abc import Callable
 
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelforge.session import table_path, work_dir
+from panelforge.session import table_path
+from panelforge.sources.stored import stored_for_run as stored
 
 # A word is a maximal run of characters other than the ASCII white space characters.
 WHITE_SPACE = r"\x20\x09-\x0D"
@@ -21,21 +21,6 @@ def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, "documents"))
 
 
-def stored(df: DataFrame) -> DataFrame:
-    """Writes ``df`` once to the shared folder and returns the stored table.
-
-    Later steps then read the result instead of computing it again, also after
-    the loss of an executor. The folder is new, and Spark's JVM deletes it when
-    the application ends.
-    """
-    spark = df.sparkSession
-    path = f"{work_dir(spark)}/panelforge-{uuid.uuid4().hex}"
-    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(hadoop_path)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once, however often the body uses it."""
     return F.get(F.transform(F.array(value), body), F.lit(0))
@@ -62,3 +47,5 @@ def ship(module_name: str) -> None:
 
 
 ship(__name__)
+
+__all__ = ["WHITE_SPACE", "documents", "free_name", "let", "ship", "stored", "words_of"]

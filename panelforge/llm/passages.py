@@ -99,10 +99,14 @@ def _unit_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, min_line_words: int = MIN_LINE_WORDS) -> DataFrame:
     """``doc_id, start, end``: the passages to remove, as offsets in code points of the original text.
 
-    Rows without an id or text have none. Rows that repeat an id count as one
-    text; their equal units do not count as repeats of each other.
+    Rows without an id or text have none. A repeated row counts once. Where
+    different texts share an id, offsets could not tell them apart, so those
+    texts have none either and are compared with no others.
     """
-    cut = stored(docs.filter("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    named = docs.filter("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    texts = named.groupBy("doc_id").agg(F.min(F.xxhash64("text")).alias("least"), F.max(F.xxhash64("text")).alias("most"))
+    unclear = stored(texts.filter("least != most").select("doc_id"))
+    cut = stored(named.join(unclear, "doc_id", "left_anti")
                  .mapInArrow(_unit_batches, "doc_id long, unit int, whole int, start int, end int, words int, h1 long, h2 long"))
     place = F.struct("doc_id", "unit")
     first = stored(cut.groupBy("h1", "h2").agg(F.min(place).alias("first"), F.count("*").alias("times"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -89,6 +90,17 @@ def test_quantile_sketches_merge(docs):
     assert merged == quality_rules.fences(quality_rules.rate_sketches(measured, "m")).orderBy("lang", "source").collect()
 
 
+def test_quartiles_repeat_and_are_near_the_exact_ones(spark):
+    rates = spark.range(400_000).select(F.lit("en").alias("lang"), F.lit("s").alias("source"), F.struct(
+        F.lit(100).cast("long").alias("n_words"), (F.pmod(F.xxhash64("id"), F.lit(900)) + 100).alias("word_chars"), F.lit(0).cast("long").alias("n_symbols"),
+        F.lit(10).cast("long").alias("n_lines"), F.lit(0).cast("long").alias("n_dup_lines"), F.lit(0).cast("long").alias("n_repeat_words")).alias("m"))
+    first, second = (quality_rules.fences(quality_rules.rate_sketches(rates.repartition(n), "m")).collect() for n in (3, 8))
+    assert first == second
+    # Mean word lengths are even between 1 and 10, so the quartiles are 3.25 and 7.75.
+    assert first[0]["mean_word_chars"]["most"] == pytest.approx(7.75 + 3 * 4.5, rel=0.01)
+    assert first[0]["symbols_per_word"]["most"] == pytest.approx(0.15)
+
+
 def test_fingerprint_groups_match_all_pairs(spark, docs, empty):
     got = {r["doc_id"]: (r["fp"], r["component_id"]) for r in simhash.duplicate_groups(docs).collect()}
     prints = {i: simhash.fingerprint(None if t is None else t.encode()) for i, t in enumerate(_texts())}
@@ -106,7 +118,17 @@ def test_fingerprint_groups_match_all_pairs(spark, docs, empty):
     assert simhash.keep_one_per_group(empty).count() == 0
 
 
-def test_crowded_buckets_lose_no_link(spark):
+def test_near_copy_removal_works_by_row(spark):
+    text, other = _prose(random.Random(1), 80), _prose(random.Random(2), 80)
+    rows = [(5, text), (5, text), (3, text), (3, text), (5, other), (7, other), (5, "quite another text"), (None, text), (None, text), (8, None), (9, None)]
+    kept = simhash.keep_one_per_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    want = [(3, text), (5, other), (5, "quite another text"), (None, text), (None, text), (8, None)]
+    assert Counter(map(tuple, kept)) == Counter(want)
+
+
+@pytest.mark.parametrize("crowded", [2, 64, 1000])
+def test_crowded_buckets_lose_no_link(spark, crowded, monkeypatch):
+    monkeypatch.setattr(simhash, "CROWDED", crowded)
     rng = np.random.default_rng(1)
     centre = int(rng.integers(0, 2**63))
     near = {centre ^ (1 << int(a)) ^ (1 << int(b)) for a, b in rng.integers(0, 62, (400, 2))}
@@ -144,6 +166,13 @@ def test_repeated_passages_go_and_first_ones_stay(spark, docs, empty):
     assert passages.remove_repeated_passages(empty)[0].count() == 0
 
 
+def test_passage_removal_works_by_row(spark):
+    passage = " ".join(f"Sentence number {i} of a passage that is shared." for i in range(8))
+    rows = [(1, passage), (1, passage), (2, f"Start. {passage}"), (2, "An entirely different text that never repeats anything at all"), (3, f"Own words. {passage}"), (3, f"Own words. {passage}")]
+    out, _ = passages.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert Counter((r["doc_id"], r["text"].strip()) for r in out.collect()) == Counter([*rows[:4], (3, "Own words."), (3, "Own words.")])
+
+
 def test_later_copies_of_short_lines_and_paragraphs_go(spark):
     line, chinese, list_of_two = "Shared under the Example licence. See the file.", "本文件可以自由复制和分发。不提供任何担保。", "Red ones\nBlue ones"
     rows = [(1, f"First own text\n{line}\n{chinese}\n\n{list_of_two}\n\nRead more"), (2, f"Second own text\n{line}\nRead more"),
@@ -218,6 +247,38 @@ def test_common_ways_to_write_personal_values(kind, value):
     assert kind == "iban" or f"{value} 1999-12-31"[again[0]["start"]:again[0]["end"]] == value
 
 
+@pytest.mark.parametrize("value", ["a1" * 128, "0f" * 150, "9e" * 50_000, f"{'name' * 50}@mail.com", f"{'0a' * 20}@mail.com"])
+def test_values_of_any_length(value):
+    # All values are made up for the test.
+    new, spans = pseudonyms.pseudonymise(f"see {value} here", b"k")
+    assert len(new) == len(value) + 9 and len(spans) == 1 and value not in new
+    assert new.endswith("@mail.com here" if "@" in value else " here")
+
+
+def test_long_values_are_permuted_one_to_one():
+    values = {pseudonyms._letters(f"{'0' * 64}{i:02x}", b"k", "0123456789abcdef", "secret") for i in range(256)}
+    assert len(values) == 256 and len({v[:64] for v in values}) == 1
+
+
+def test_many_values_in_one_text_take_seconds():
+    # All values are made up for the test.
+    text = " ".join(f"user{i}@mail.com +1 743 555 {i % 10_000:04d}" for i in range(50_000))
+    start = time.monotonic()
+    assert len(pseudonyms.pseudonymise(text, b"k")[1]) == 100_000
+    assert time.monotonic() - start < 60
+
+
+def test_the_key_comes_from_the_job(spark):
+    docs = spark.createDataFrame([(1, "call +1 743 555 3824")], "doc_id long, text string")  # a made-up number
+    hidden = lambda: pseudonyms.hide_personal_data(docs).first()["text"]
+    assert len({hidden() for _ in range(3)}) > 1
+    spark.conf.set(pseudonyms.KEY_SETTING, "k")
+    try:
+        assert hidden() == hidden() == pseudonyms.pseudonymise("call +1 743 555 3824", b"k")[0]
+    finally:
+        spark.conf.unset(pseudonyms.KEY_SETTING)
+
+
 def test_ways_to_write_a_phone_number_stay_linked():
     # The numbers are made up for the test.
     for ways in (["06 12 34 56 78", "+33 6 12 34 56 78", "0033 612345678"], ["030 123456", "+49 30 123456", "+49 (0)30 123456"]):
