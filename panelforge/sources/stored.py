@@ -28,26 +28,38 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(system.exists(hadoop_path))
 
 
-def _matching(spark: SparkSession, pattern: str) -> list[str]:
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     hadoop_path, system = _file_system(spark, pattern)
     return sorted(found.getPath().toString() for found in system.globStatus(hadoop_path) or [])
 
 
+def file_stamps(spark: SparkSession, pattern: str) -> dict[str, tuple[int, int]]:
+    """Length and modification time of every file that matches ``pattern``."""
+    hadoop_path, system = _file_system(spark, pattern)
+    return {found.getPath().toString(): (found.getLen(), found.getModificationTime()) for found in system.globStatus(hadoop_path) or []}
+
+
 def _complete_versions(spark: SparkSession, path: str) -> list[str]:
-    return [marker.rpartition("/")[0] for marker in _matching(spark, f"{path}/version=*/_SUCCESS")]
+    return [marker.rpartition("/")[0] for marker in matching_paths(spark, f"{path}/version=*/_SUCCESS")]
 
 
 def write_version(rows: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
     """Writes ``rows`` as the newest version of the table at ``path``."""
-    taken = _matching(rows.sparkSession, f"{path}/version=*")
+    taken = matching_paths(rows.sparkSession, f"{path}/version=*")
     number = int(taken[-1].rpartition("=")[2]) + 1 if taken else 1
     rows.write.partitionBy(*partition_by).parquet(f"{path}/version={number:010d}")
 
 
+def newest_path(spark: SparkSession, path: str) -> str | None:
+    """Where the newest complete version of the table at ``path`` lies; None when there is none."""
+    complete = _complete_versions(spark, path)
+    return complete[-1] if complete else None
+
+
 def newest_version(spark: SparkSession, path: str) -> DataFrame | None:
     """The newest complete version of the table at ``path``; None when there is none."""
-    complete = _complete_versions(spark, path)
-    return spark.read.parquet(complete[-1]) if complete else None
+    newest = newest_path(spark, path)
+    return spark.read.parquet(newest) if newest else None
 
 
 def current_partitions(spark: SparkSession, path: str, column: str, values: list | None = None) -> DataFrame | None:
@@ -58,7 +70,7 @@ def current_partitions(spark: SparkSession, path: str, column: str, values: list
     """
     complete = set(_complete_versions(spark, path))
     newest: dict[str, str] = {}
-    for folder in _matching(spark, f"{path}/version=*/{column}=*"):
+    for folder in matching_paths(spark, f"{path}/version=*/{column}=*"):
         version, _, partition = folder.rpartition("/")
         if version in complete:
             newest[partition.partition("=")[2]] = folder
