@@ -50,7 +50,7 @@ CLASS = "_class"  # 0-based class index used inside the stack
 SEED = 2022
 C_GRID = (1.0, 2.0, 4.0, 0.5)
 FOLDS = 5
-FORMAT_VERSION = 2
+FORMAT_VERSION = 3
 ROWS_PER_LEVEL2_PARTITION = 200_000
 
 
@@ -111,15 +111,21 @@ class StackModel:
 
     def fold_average(self, table: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         """Per row and learner, the mean class probabilities of the learner's fold models."""
-        divisor = self.config.divisor
-        return score_wide(self.binned(table), self.config.key, self._groups(), mode="mean",
-                          divisor=divisor, keep=keep, n_classes=self.n_classes)
+        return self._fold_average(self.binned(table), keep)
+
+    def _fold_average(self, binned: DataFrame, keep: tuple[str, ...]) -> DataFrame:
+        return score_wide(binned, self.config.key, self._groups(), mode="mean",
+                          divisor=self.config.divisor, keep=keep, n_classes=self.n_classes)
 
     def predict(self, table: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         """``(key, *keep, probability array, class index)`` from the meta-learner."""
         level1 = self.fold_average(table, keep)
         return self.meta_predict(level1, keep)
 
+    def predict_binned(self, binned: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+        """As ``predict``, for rows whose inputs are already ``bins``."""
+        return self.meta_predict(self._fold_average(binned, keep), keep)
+
     def meta_predict(self, level1: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         names = self.learner_names
         feats = array_to_vector(F.concat(*[F.col(f"p_{n}") for n in names]))

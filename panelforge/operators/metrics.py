@@ -15,8 +15,8 @@ EPS_PROB = 1e-15
 _DEC = "decimal(38,0)"
 
 
-def cohen_kappa(df: DataFrame, truth: str, pred: str) -> DataFrame:
-    """One row ``(n, agree, kappa)`` of unweighted Cohen's kappa of ``pred`` against ``truth``.
+def cohen_kappa(df: DataFrame, truth: str, pred: str, by: tuple[str, ...] = ()) -> DataFrame:
+    """One row ``(n, agree, kappa)`` of unweighted Cohen's kappa of ``pred`` against ``truth``, or one per group of ``by``.
 
     ``kappa = (n * agree - S) / (n * n - S)``, with ``S`` the sum over classes of
     the product of the two margins; null when the denominator is 0 (one class only).
@@ -24,13 +24,13 @@ def cohen_kappa(df: DataFrame, truth: str, pred: str) -> DataFrame:
     class's column margin, so one explode and two aggregations give every term.
     """
     t, p = F.col(truth), F.col(pred)
-    entries = df.select(F.explode(F.array(
+    entries = df.select(*by, F.explode(F.array(
         F.struct(t.cast("long").alias("k"), F.lit(1).alias("r"), F.lit(0).alias("c"),
                  (t == p).cast("int").alias("a")),
         F.struct(p.cast("long").alias("k"), F.lit(0).alias("r"), F.lit(1).alias("c"), F.lit(0).alias("a")),
-    )).alias("e")).select("e.*")
-    per_class = entries.groupBy("k").agg(F.sum("r").alias("r"), F.sum("c").alias("c"), F.sum("a").alias("a"))
-    totals = per_class.agg(
+    )).alias("e")).select(*by, "e.*")
+    per_class = entries.groupBy(*by, "k").agg(F.sum("r").alias("r"), F.sum("c").alias("c"), F.sum("a").alias("a"))
+    totals = per_class.groupBy(*by).agg(
         F.coalesce(F.sum("r"), F.lit(0)).cast("long").alias("n"),
         F.coalesce(F.sum("a"), F.lit(0)).cast("long").alias("agree"),
         F.coalesce(F.sum(F.col("r").cast(_DEC) * F.col("c").cast(_DEC)), F.lit(0).cast(_DEC)).alias("_s"),
@@ -38,7 +38,7 @@ def cohen_kappa(df: DataFrame, truth: str, pred: str) -> DataFrame:
     n = F.col("n").cast(_DEC)
     numerator = n * F.col("agree").cast(_DEC) - F.col("_s")
     denominator = n * n - F.col("_s")
-    return totals.select("n", "agree",
+    return totals.select(*by, "n", "agree",
                          F.try_divide(numerator.cast("double"),
                                       F.when(denominator != 0, denominator.cast("double"))).alias("kappa"))
 

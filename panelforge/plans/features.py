@@ -32,12 +32,19 @@ QUARTER_SPAN = 2  # periods M-2 .. M form the latest quarter
 
 
 class Tables:
-    """Lazy access to the seven input tables of one folder."""
+    """Lazy access to the seven input tables of one folder.
 
-    def __init__(self, spark: SparkSession, tables_dir: str):
+    ``loaded_until`` leaves out later deliveries of the feeds. ``only``, a table
+    of customers, restricts the rosters and with them all features.
+    """
+
+    def __init__(self, spark: SparkSession, tables_dir: str, loaded_until: dt.datetime | None = None, only: DataFrame | None = None):
         self.spark = spark
         self.tables_dir = tables_dir
+        self.loaded_until = loaded_until
         self._read: dict[str, DataFrame] = {}
+        if only is not None:
+            self._read["quarter_rosters"] = read_table(spark, tables_dir, "quarter_rosters").join(only.select(KEY), KEY, "left_semi")
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
@@ -47,7 +54,8 @@ class Tables:
         return self._read[name]
 
     def feed(self, feed: Feed) -> DataFrame:
-        return getattr(self, feed.table)
+        rows = getattr(self, feed.table)
+        return rows if self.loaded_until is None else rows.filter(F.col("loaded_at") <= F.lit(self.loaded_until).cast("timestamp_ntz"))
 
 
 def resolved_feed(tables: Tables, feed: Feed) -> DataFrame:
@@ -88,13 +96,15 @@ ASSET_COLUMNS = (
 )
 
 
-def asset_block(panel: DataFrame, gate: str | None = "liquid_assets") -> DataFrame:
+def asset_block(panel: DataFrame, gate: str | None = "liquid_assets", latest: F.Column | None = None) -> DataFrame:
     """37 asset features per customer with a row at the panel's latest period.
 
     ``gate`` keeps the recipe's rule that a month-to-month step of any measure
     counts only when the liquid-asset step is defined; None counts every step.
+    ``latest`` is the latest period of the whole feed, where the panel holds
+    only some of its customers.
     """
-    p = P.with_offset(asset_measures(panel))
+    p = P.with_offset(asset_measures(panel), latest=latest)
     p = P.consecutive_steps(p, ASSET_MEASURES, QUARTER_SPAN, gate=gate)
     aggs = [P.present_at(0).alias("_at_m")]
     aggs += [P.at(m, 0).alias(m) for m in ASSET_MEASURES]
@@ -118,9 +128,9 @@ DEPOSIT_COLUMNS = ["C1", "C2", "C1_last_two_diff", "C2_last_two_diff", "C1_start
                    "C2_start_end_diff", "C1_quarter_diff", "C2_quarter_diff"]
 
 
-def deposit_block(panel: DataFrame) -> DataFrame:
+def deposit_block(panel: DataFrame, latest: F.Column | None = None) -> DataFrame:
     """Deposit balance and product count at M and their 1, 2 and 3 period changes."""
-    p = P.with_offset(panel)
+    p = P.with_offset(panel, latest=latest)
     aggs = [P.present_at(0).alias("_at_m"), P.at("C1", 0).alias("C1"), P.at("C2", 0).alias("C2")]
     for name, offset in (("last_two", 1), ("start_end", 2), ("quarter", 3)):
         aggs += [P.change_to(v, offset).alias(f"{v}_{name}_diff") for v in ("C1", "C2")]
@@ -137,12 +147,12 @@ BEHAVIOUR_COLUMNS = (
 )
 
 
-def behaviour_block(panel: DataFrame, end_day: dt.datetime) -> DataFrame:
+def behaviour_block(panel: DataFrame, end_day: dt.datetime, latest: F.Column | None = None) -> DataFrame:
     """46 activity features per customer with a row at the panel's latest period.
 
     Quarter statistics cover M-2..M; the ``6m`` statistics cover every loaded period.
     """
-    p = P.with_offset(panel.withColumns({"turnover": C.turnover(), "net_inflow": C.net_inflow()}))
+    p = P.with_offset(panel.withColumns({"turnover": C.turnover(), "net_inflow": C.net_inflow()}), latest=latest)
     aggs = [P.present_at(0).alias("_at_m"), P.at("B6", 0).alias("_last_txn"),
             P.change_to("B7", 3).alias("B7_q_diff")]
     aggs += [P.at(c, 0).alias(c) for c in ("B1", "B2", "B3", "B4", "B5", "B7", "turnover", "net_inflow")]
@@ -214,14 +224,18 @@ def previous_label(tables: Tables, run: Run) -> DataFrame:
 
 # Assembly ----------------------------------------------------------------------
 
-def feature_blocks(tables: Tables, run: Run) -> dict[str, DataFrame]:
-    """The five blocks, the history label and, for a training run, the target."""
+def feature_blocks(tables: Tables, run: Run, latest: dict[str, int] | None = None) -> dict[str, DataFrame]:
+    """The five blocks, the history label and, for a training run, the target.
+
+    ``latest`` gives each feed's latest period where ``tables`` holds only some customers.
+    """
     rosters = tables.quarter_rosters
+    m = {name: F.lit(period) for name, period in (latest or {}).items()}
     blocks = {
         "milestone": milestone_block(quarter_extract(tables.life_events, rosters, run.roster_quarter), run.end_day),
-        "behaviour": behaviour_block(run_panel(tables, BEHAVIOUR_FEED, run), run.end_day),
-        "deposit": deposit_block(run_panel(tables, DEPOSIT_FEED, run)),
-        "asset": asset_block(run_panel(tables, ASSET_FEED, run)),
+        "behaviour": behaviour_block(run_panel(tables, BEHAVIOUR_FEED, run), run.end_day, m.get("behaviour")),
+        "deposit": deposit_block(run_panel(tables, DEPOSIT_FEED, run), m.get("deposit")),
+        "asset": asset_block(run_panel(tables, ASSET_FEED, run), latest=m.get("asset")),
         "history": previous_label(tables, run),
         "profile": profile_block(quarter_extract(tables.customer_profiles, rosters, run.roster_quarter)),
     }

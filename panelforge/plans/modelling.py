@@ -10,22 +10,22 @@ from __future__ import annotations
 import hashlib
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelforge.functions.columns import argmax_class
-from panelforge.learners.binning import bin_borders, percentile_table, with_bins
+from panelforge.learners.binning import percentile_table
 from panelforge.learners.boosting import KAPPA, LOG_LOSS, PRESET_A, FitSpec, StopMetric, train_concurrently
 from panelforge.learners.stack import (
     CLASS, LABEL, StackConfig, StackModel, balanced_meta_coefficients, fit_stack,
 )
 from panelforge.operators.metrics import cohen_kappa, log_loss_term
 from panelforge.operators.sampling import stratified_folds as sampling_folds
-from panelforge.operators.sampling import three_way_split
+from panelforge.operators.sampling import stratified_rank, three_way_split
 from panelforge.plans import features as FE
 from panelforge.plans.runs import RUNS, SCORING, TRAINING, Run
 from panelforge.session import table_path, work_dir
-from panelforge.sources.stored import materialize_once, path_exists
+from panelforge.sources.stored import materialize_once, path_exists, stored_for_run
 
 KEY = FE.KEY
 # Inputs the model leaves out of the 110 features.
@@ -34,6 +34,8 @@ DROPPED_INPUTS = ("B2_6m_min", "B4_6m_sum", "C2_last_two_diff", "X7_start_end_di
 MODEL_INPUTS = tuple(c for c in FE.FEATURE_COLUMNS if c not in DROPPED_INPUTS)
 CLASS_NAMES = ("m1", "0", "1")  # classes -1, 0, 1 after the offset
 
+FIRST_PREDICTIONS = "first_predictions"  # of the scoring customers, by the stack as fitted, before it was ever loaded
+
 _FITTED: dict[str, StackModel] = {}
 
 
@@ -111,6 +113,7 @@ def trained_stack(spark: SparkSession, tables_dir: str, config: StackConfig | No
     table = stored_features(spark, tables_dir, TRAINING)
     model = fit_stack(spark, table, config, log=lambda m: None, cache_path=f"{path}/boosting")
     model.save(spark, path)
+    predictions(spark, tables_dir, model).write.mode("overwrite").parquet(f"{path}/{FIRST_PREDICTIONS}")
     _FITTED[path] = model
     return model
 
@@ -172,20 +175,19 @@ def train_or_score(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Scores the scoring table with the fitted stack and with a copy saved and loaded again.
+    """The scoring customers' classes as the stack predicted them when it was fitted, and as a saved and loaded copy does.
 
     Raises ``ValueError`` when the level-2 table does not come back as it was saved.
     """
     model = trained_stack(spark, tables_dir)
-    copy_path = f"{stack_path(spark, tables_dir, model.config)}/roundtrip"
-    model.save(spark, copy_path)
-    loaded = StackModel.load(spark, copy_path, model.config)
-    saved, reread = (m.level2.select(sorted(model.level2.columns)) for m in (model, loaded))
+    path = stack_path(spark, tables_dir, model.config)
+    model.save(spark, f"{path}/roundtrip")
+    loaded = StackModel.load(spark, f"{path}/roundtrip", model.config)
+    saved, reread = (m.level2.select(sorted(m.level2.columns)) for m in (model, loaded))
     if not saved.exceptAll(reread).isEmpty() or not reread.exceptAll(saved).isEmpty():
         raise ValueError("the reloaded level-2 table differs from the saved one")
-    a = predictions(spark, tables_dir, model).withColumnRenamed("pred", "pred_saved")
-    b = predictions(spark, tables_dir, loaded).withColumnRenamed("pred", "pred_loaded")
-    return a.join(b, KEY, "full_outer")
+    first = spark.read.parquet(f"{path}/{FIRST_PREDICTIONS}").withColumnRenamed("pred", "pred_saved")
+    return first.join(predictions(spark, tables_dir, loaded).withColumnRenamed("pred", "pred_loaded"), KEY, "full_outer")
 
 
 # Parts of the fit -----------------------------------------------------------------
@@ -272,15 +274,12 @@ def iteration_metric(spark: SparkSession, tables_dir: str,
                      metrics: tuple[StopMetric, ...] = (KAPPA, LOG_LOSS)) -> DataFrame:
     """The preset-A learner fitted on the train rows once per stopping metric, and where each fit stopped.
 
-    Callers can pass metrics of their own, with their direction.
+    Inputs are binned as in the stack. Callers can pass metrics of their own, with their direction.
     """
-    config = default_config()
-    inputs = list(config.inputs)
-    table = stored_features(spark, tables_dir, TRAINING).join(split_assignment(spark, tables_dir, config).select(
-        KEY, "split", "fold", (F.col(LABEL) + config.label_offset).alias(CLASS)), KEY)
-    table = table.withColumns({c: F.col(c) + F.lit(config.label_offset) for c in config.shifted_inputs}).checkpoint()
-    borders = bin_borders(table.filter(F.col("split") == "train"), inputs)
-    data = with_bins(table, inputs, borders).select(KEY, F.col(CLASS).alias("label"), "bins", "split", "fold")
+    model = trained_stack(spark, tables_dir)
+    inputs = model.config.inputs
+    table = stored_features(spark, tables_dir, TRAINING).drop(LABEL).join(model.split, KEY)
+    data = model.binned(table).select(KEY, LABEL, "bins", "split", "fold")
     fits = [FitSpec(PRESET_A.name, None, PRESET_A) for _ in metrics]
     results = train_concurrently(spark, data, fits, len(inputs), len(CLASS_NAMES), key=KEY, metrics=list(metrics))
     rows = [(m.name, m.higher_is_better, r.best_iteration, r.last_iteration, r.history[r.best_iteration]["watched"])
@@ -342,13 +341,43 @@ def predicted_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
             .groupBy("label_pre_q", "pred").agg(F.count(F.lit(1)).alias("n")))
 
 
+def shuffled_inputs(rows: DataFrame, key: str, seed: int, inputs: tuple[str, ...]) -> DataFrame:
+    """Every row once as it is (``input`` null) and once per input with that input's bin taken from another row.
+
+    All rows are put in a random order that follows from the seed and their keys,
+    and each takes its value from the next one, the last from the first. The order is
+    found in hash buckets, so no task sees all rows.
+    """
+    ranked = stored_for_run(stratified_rank(rows.withColumn("_all", F.lit(0)), "_all", key, f"{seed}:shuffle"))
+    donors = ranked.select(F.pmod(F.col("_rank") - 1, F.col("_class_n")).alias("_rank"), F.col("bins").alias("_other"))
+    at = F.explode(F.array(*[F.lit(i) for i in range(-1, len(inputs))]))
+    pairs = ranked.join(donors, "_rank").drop("_rank", "_class_n", "_all").withColumn("_at", at)
+    bins = F.transform("bins", lambda b, i: F.when(i == F.col("_at"), F.get("_other", i)).otherwise(b))
+    name = F.get(F.array(*[F.lit(c) for c in inputs]), F.nullif("_at", F.lit(-1)))
+    return pairs.withColumns({"bins": bins, "input": name}).drop("_at", "_other")
+
+
+def input_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much the trained stack's kappa on the test rows drops when one input is shuffled among them, per input."""
+    model = trained_stack(spark, tables_dir)
+    config = model.config
+    test = model.binned(_test_rows(spark, tables_dir, model)).select(KEY, CLASS, "bins")
+    rows = shuffled_inputs(test, KEY, config.seed, config.inputs).repartition(4 * spark.sparkContext.defaultParallelism)
+    kappas = stored_for_run(cohen_kappa(model.predict_binned(rows, keep=("input", CLASS)), CLASS, "class_index", by=("input",)))
+    base = kappas.filter("input is null").select("kappa").scalar()
+    drops = kappas.filter("input is not null").select(
+        F.col("input").alias("feature"), base.alias("base_kappa"), F.col("kappa").alias("shuffled_kappa"), (base - F.col("kappa")).alias("kappa_drop"))
+    # One row per input, so the ranking is small.
+    return drops.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("kappa_drop"), "feature")))
+
+
 # Feature-table profiles ----------------------------------------------------------
 
 def feature_quantile_borders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate percentiles 1..99 of every model input over the train split."""
     config = default_config()
     train_keys = split_assignment(spark, tables_dir, config).filter(F.col("split") == "train").select(KEY)
-    table = FE.feature_table(spark, tables_dir, TRAINING).join(train_keys, KEY)
+    table = stored_features(spark, tables_dir, TRAINING).join(train_keys, KEY)
     rows = table.withColumns({c: F.col(c) + F.lit(config.label_offset) for c in config.shifted_inputs})
     return percentile_table(rows, list(MODEL_INPUTS))
 
@@ -363,7 +392,7 @@ def _null_counts(table: DataFrame, columns: list[str]) -> DataFrame:
 
 def feature_null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per column of the training feature table: rows, nulls and the null share."""
-    table = FE.feature_table(spark, tables_dir, TRAINING)
+    table = stored_features(spark, tables_dir, TRAINING)
     columns = [c for c in table.columns if c != KEY]
     return _null_counts(table, columns).select(
         "column", "rows", "nulls", F.try_divide(F.col("nulls"), F.col("rows")).alias("null_share"))
@@ -371,8 +400,8 @@ def feature_null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def feature_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per model input: null counts and means in the training versus the scoring table."""
-    train = _null_counts(FE.feature_table(spark, tables_dir, TRAINING), list(MODEL_INPUTS))
-    score = _null_counts(FE.feature_table(spark, tables_dir, SCORING), list(MODEL_INPUTS))
+    train = _null_counts(stored_features(spark, tables_dir, TRAINING), list(MODEL_INPUTS))
+    score = _null_counts(stored_features(spark, tables_dir, SCORING), list(MODEL_INPUTS))
     return (train.select(F.col("column").alias("feature"), F.col("rows").alias("train_rows"),
                          F.col("nulls").alias("train_nulls"), F.col("mean").alias("train_mean"))
             .join(score.select(F.col("column").alias("feature"), F.col("rows").alias("score_rows"),

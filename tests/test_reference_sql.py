@@ -7,6 +7,7 @@ import pytest
 from panelforge.plans import delivery_queries as dq
 from panelforge.plans import feature_queries as fq
 from panelforge.plans import modelling as ml
+from panelforge.plans import refresh
 from panelforge.plans import reports as rp
 from panelforge.plans.reference_sql import reference_sql
 from tests.compare import assert_same_rows, duckdb_result
@@ -15,7 +16,7 @@ QUERIES = {**{n: getattr(fq, n) for n in dir(fq) if not n.startswith("_")},
            **{n: getattr(rp, n) for n in dir(rp) if not n.startswith("_")},
            **{n: getattr(dq, n) for n in ("snapshot_upsert", "panel_ingest", "tolerant_scan", "panel_stream_upsert",
                                           "behaviour_stream_totals", "delivery_volume_stream")},
-           **{n: getattr(ml, n) for n in ("stratified_split", "stratified_folds")}}
+           **{n: getattr(ml, n) for n in ("stratified_split", "stratified_folds")}, "feature_refresh": refresh.feature_refresh}
 SQL = reference_sql()
 
 
