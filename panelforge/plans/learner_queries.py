@@ -6,7 +6,7 @@ import hashlib
 import json
 
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,19 +14,32 @@ from pyspark.sql import functions as F
 from panelforge.learners import boosting as B
 from panelforge.learners.logistic import BalancedLogistic, KappaEvaluator
 from panelforge.learners.stack import CLASS, score_wide
+from panelforge.learners.stacking import StackingClassifier, StackingModel
 from panelforge.operators.metrics import cohen_kappa
-from panelforge.plans.modelling import KEY, stack_path, stored_features, trained_stack
+from panelforge.plans import modelling
+from panelforge.plans.modelling import KEY, split_assignment, stack_path, stored_features, trained_stack
 from panelforge.plans.runs import TRAINING
-from panelforge.sources.stored import materialize_once
+from panelforge.sources.stored import materialize_once, path_exists
 
 
-def _binned_rows(spark: SparkSession, tables_dir: str, model) -> DataFrame:
-    """Binned training rows with their class, split and fold, and the bins as a feature vector."""
-    table = stored_features(spark, tables_dir, TRAINING).join(
-        model.split.select(KEY, F.col("label").alias(CLASS), "split", "fold"), KEY)
-    binned = model.binned(table)
-    return binned.select(KEY, CLASS, "split", "fold",
-                         array_to_vector(F.transform("bins", lambda b: b.cast("double"))).alias("features"))
+def custom_stack(spark: SparkSession, tables_dir: str, learners: tuple | None = None) -> StackingModel:
+    """A stack of the caller's Spark ML classifiers on the training table, with the split and folds of the boosted stack.
+
+    It is saved and reused for the same inputs and settings of the learners, and
+    scores any feature table with ``transform``.
+    """
+    cfg = modelling.default_config()
+    learners = learners or (RandomForestClassifier(numTrees=100, maxDepth=6, seed=cfg.seed),)
+    # Ids of instances differ between runs; everything else that explains a learner is part of its identity.
+    named = json.dumps([[type(x).__name__, *sorted(f"{p.name}={v}" for p, v in x.extractParamMap().items())] for x in learners])
+    path = f"{stack_path(spark, tables_dir, cfg)}/custom/{hashlib.sha1(named.encode()).hexdigest()[:12]}"
+    if not path_exists(spark, f"{path}/settings/_SUCCESS"):
+        folds = split_assignment(spark, tables_dir, cfg).filter("split = 'train'").select(
+            KEY, (F.col("label") + cfg.label_offset).cast("int").alias(CLASS), "fold")
+        rows = stored_features(spark, tables_dir, TRAINING).join(folds, KEY)
+        stack = StackingClassifier(learners, cfg.inputs, KEY, label=CLASS, folds=cfg.folds, c_grid=cfg.c_grid)
+        stack.fit(rows).write().overwrite().save(path)
+    return StackingModel.load(path)
 
 
 def _meta_kappa(level2: DataFrame, test: DataFrame, columns: list[str], c_grid, folds: int) -> tuple[float, float, float]:
@@ -44,44 +57,22 @@ def _meta_kappa(level2: DataFrame, test: DataFrame, columns: list[str], c_grid,
 
 
 def custom_learner_stack(spark: SparkSession, tables_dir: str, classifier=None) -> DataFrame:
-    """The stack with a caller-supplied MLlib probabilistic classifier, replacing or joining the boosted learners.
+    """How a caller-supplied Spark ML classifier does in the stack, in place of the boosted learners and beside them.
 
-    The classifier is fitted on each fold's training rows (bins as features,
-    so missing values are their own bin) and scores its held-out fold; on the
-    test split its fold models are averaged. One row per learner set: the
-    chosen C, the meta-learner's cross-validated kappa and the test kappa.
+    One row per learner set: the chosen C, the meta-learner's cross-validated
+    kappa and the test kappa.
     """
     model = trained_stack(spark, tables_dir)
     cfg = model.config
-    classifier = classifier or RandomForestClassifier(numTrees=100, maxDepth=6, seed=cfg.seed)
-    classifier = classifier.copy().setFeaturesCol("features").setLabelCol(CLASS)
-    rows = _binned_rows(spark, tables_dir, model)
-    train = rows.filter(F.col("split") == "train").cache()
-    test = rows.filter(F.col("split") == "test").cache()
-    fold_models = [classifier.fit(train.filter(F.col("fold") != j)) for j in range(cfg.folds)]
-    oof = None
-    for j, m in enumerate(fold_models):
-        part = m.transform(train.filter(F.col("fold") == j)).select(
-            KEY, vector_to_array("probability").alias("p_custom"))
-        oof = part if oof is None else oof.unionByName(part)
-    test_probs = None
-    for m in fold_models:
-        part = m.transform(test).select(KEY, vector_to_array("probability").alias("_p"))
-        test_probs = part if test_probs is None else test_probs.unionByName(part)
-    test_custom = test_probs.groupBy(KEY).agg(
-        F.array(*[F.avg(F.col("_p")[k]) for k in range(model.n_classes)]).alias("p_custom"))
-
-    level2 = model.level2.withColumnRenamed("label", CLASS).join(oof, KEY).checkpoint(eager=True)
-    test_table = stored_features(spark, tables_dir, TRAINING).join(
-        model.split.filter(F.col("split") == "test").select(KEY, F.col("label").alias(CLASS)), KEY)
-    test_level1 = model.fold_average(test_table, keep=(CLASS,)).join(test_custom, KEY).checkpoint(eager=True)
-    out = []
+    custom = custom_stack(spark, tables_dir, None if classifier is None else (classifier,))
+    level2 = model.level2.withColumnRenamed("label", CLASS).join(custom.level2.select(KEY, F.col("p_0").alias("p_custom")), KEY).checkpoint()
+    test_keys = model.split.filter(F.col("split") == "test").select(KEY, F.col("label").alias(CLASS))
+    test = stored_features(spark, tables_dir, TRAINING).join(test_keys, KEY)
+    averaged = custom.level1(test).select(KEY, F.col("p_0").alias("p_custom"))
+    test_level1 = model.fold_average(test, keep=(CLASS,)).join(averaged, KEY).checkpoint()
     boosted = [f"p_{n}" for n in model.learner_names]
-    for name, cols in (("custom", ["p_custom"]), ("+".join(model.learner_names + ["custom"]), boosted + ["p_custom"])):
-        c, cv_kappa, test_kappa = _meta_kappa(level2, test_level1, cols, cfg.c_grid, cfg.folds)
-        out.append((name, c, cv_kappa, test_kappa))
-    train.unpersist()
-    test.unpersist()
+    sets = {"custom": ["p_custom"], "+".join([*model.learner_names, "custom"]): [*boosted, "p_custom"]}
+    out = [(name, *_meta_kappa(level2, test_level1, columns, cfg.c_grid, cfg.folds)) for name, columns in sets.items()]
     return spark.createDataFrame(out, "learners string, C double, cv_kappa double, test_kappa double")
 
 

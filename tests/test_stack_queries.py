@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import subprocess
+import sys
+
 import numpy as np
 import pytest
+from pyspark.ml.classification import NaiveBayes, RandomForestClassifier
 from pyspark.sql import functions as F
 
 from panelforge.learners.boosting import PRESET_A, PRESET_B, with_settings
 from panelforge.learners.stack import CLASS, StackConfig, score_wide
 from panelforge.operators.metrics import log_loss_term
+from panelforge.plans import learner_queries
 from panelforge.plans import modelling as ml
 from panelforge.plans.runs import SCORING, TRAINING
 
@@ -125,6 +130,34 @@ def test_importance_shuffles_one_input_at_a_time(spark, tables, stack):
     assert results[0] == results[1]
 
 
+LOAD_AND_SCORE = """
+import sys
+from panelforge.learners.stacking import StackingModel
+from panelforge.session import local_session
+spark = local_session(cores=2, shuffle_partitions=2, driver_memory="2g")
+scored = StackingModel.load(sys.argv[1]).transform(spark.read.parquet(sys.argv[2]))
+scored.select("cust_no", "prediction", "probability").write.parquet(sys.argv[3])
+"""
+
+
+def test_a_stack_of_any_classifiers_is_saved_and_scores_in_a_new_session(spark, tables, tmp_path):
+    learners = (RandomForestClassifier(numTrees=5, maxDepth=3, seed=1), NaiveBayes())
+    model = learner_queries.custom_stack(spark, tables, learners)
+    assert len(model.models) == 2 and model.level2.count() == ml.stratified_folds(spark, tables).count()
+    customers = ml.stored_features(spark, tables, SCORING)
+    model.write().save(f"{tmp_path}/stack")
+    customers.write.parquet(f"{tmp_path}/customers")
+    done = subprocess.run([sys.executable, "-c", LOAD_AND_SCORE, *[f"{tmp_path}/{x}" for x in ("stack", "customers", "scored")]], capture_output=True, text=True)
+    assert done.returncode == 0, done.stderr[-2000:]
+    there = {r[ml.KEY]: r for r in spark.read.parquet(f"{tmp_path}/scored").collect()}
+    here = model.transform(customers)
+    assert here.columns == [*customers.columns, "probability", "prediction"] and len(there) == customers.count()
+    for r in here.collect():
+        assert r["prediction"] == there[r[ml.KEY]]["prediction"] and np.allclose(r["probability"], there[r[ml.KEY]]["probability"]) and np.isclose(sum(r["probability"]), 1)
+    figures = learner_queries.custom_learner_stack(spark, tables, learners[0]).collect()
+    assert [r["learners"] for r in figures] == ["custom", "a+b+custom"] and all(r["test_kappa"] > 0 for r in figures)
+
+
 def test_log_loss_of_a_hand_worked_case(spark):
     rows = spark.createDataFrame([([0.5, 0.25, 0.25], 0), ([0.0, 1.0, 0.0], 1), ([1.0, 0.0, 0.0], 2)], "p array<double>, y int")
     got = [r[0] for r in rows.select(log_loss_term("p", "y")).collect()]
