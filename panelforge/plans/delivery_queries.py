@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ from panelforge.sources.stored import current_partitions, newest_version, write_
 from panelforge.sources.tables import ASSET_FEED, BEHAVIOUR_FEED, FEEDS, SCHEMAS, Feed
 from panelforge.streaming.upsert import merge_batch, resolved_from_store
 
+STORE_VERSION = 2  # raise it when the stored tables change their layout
 REQUESTED_MONTHS = (4, 5, 6, 7, 8, 9, 10, 11, 12, 1, 2, 3)
 
 
@@ -32,8 +34,9 @@ def _area(spark: SparkSession, tables_dir: str, kind: str) -> str:
     It belongs to the source folder alone, so new deliveries there continue
     what earlier runs stored.
     """
-    digest = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:16]
-    return f"{work_dir(spark)}/panelforge/{kind}/{digest}"
+    place = tables_dir.rstrip("/") if "://" in tables_dir else os.path.abspath(tables_dir)  # a URI is the same from any folder
+    digest = hashlib.sha1(place.encode()).hexdigest()[:16]
+    return f"{work_dir(spark)}/panelforge/{kind}/v{STORE_VERSION}-{digest}"
 
 
 def feed_stream(spark: SparkSession, tables_dir: str, feed: Feed) -> DataFrame:
@@ -63,6 +66,13 @@ def snapshot_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.stored_panel(spark, ASSET_FEED, out)
 
 
+def quarantine_review(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is still held back from the three panels after all deliveries, and why, for the sender to correct."""
+    out = _area(spark, tables_dir, "ingest")
+    ingest.ingest_all(spark, tables_dir, out)
+    return reduce(DataFrame.union, [ingest.held_back(ingest.stored_quarantine(spark, feed, out), feed) for feed in FEEDS])
+
+
 def tolerant_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which of the months April 2019 to March 2020 each feed delivered, and how many rows."""
     return ingest.tolerant_scan(spark, tables_dir, REQUESTED_MONTHS)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from panelforge.operators.resolve import newest_candidates, resolve_snapshots
 from panelforge.plans import delivery_queries, modelling
 from panelforge.plans.runs import SCORING
 from panelforge.plans.reference_sql import reference_sql
-from panelforge.sources import stored
+from panelforge.sources import ingest, stored
 from panelforge.sources.tables import FEEDS, SCHEMAS, read_table
 from tests.compare import assert_same_rows
 
@@ -47,6 +49,39 @@ def test_ingest_follows_a_second_delivery(spark, growing):
         assert_same_rows(delivery_queries.snapshot_upsert(spark, folder).toPandas(), _folder_result(folder, sql["snapshot_upsert"]))
 
 
+def test_the_quarantine_holds_only_what_no_later_delivery_settled(spark, growing):
+    folder, deliver = growing
+    sql = reference_sql()["quarantine_review"]
+    for step in (lambda: None, deliver):
+        step()
+        assert_same_rows(delivery_queries.quarantine_review(spark, folder).toPandas(), _folder_result(folder, sql))
+
+
+def test_a_settled_conflict_leaves_the_quarantine(spark, tmp_path):
+    path, day = f"{tmp_path}/deposit_snapshots.parquet", lambda d: dt.datetime(2019, 8, d)
+    deliver = lambda *rows: spark.createDataFrame(rows, SCHEMAS["deposit_snapshots"]).coalesce(1).write.mode("append").parquet(path)
+    out, feed = f"{tmp_path}/store", next(f for f in FEEDS if f.name == "deposit")
+    deliver(("a", 7, 1.0, None, day(1)), ("a", 7, 1.0, 2.0, day(1)), ("b", 7, 1.0, 1.0, day(1)))
+    ingest.ingest_feed(spark, str(tmp_path), feed, out)
+    held = ingest.held_back(ingest.stored_quarantine(spark, feed, out), feed).collect()
+    assert [tuple(r) for r in held] == [("deposit", 7, "a", "conflict", 2, day(1), "C2")]
+    deliver(("a", 7, 3.0, 3.0, day(2)))
+    ingest.ingest_feed(spark, str(tmp_path), feed, out)
+    assert ingest.stored_quarantine(spark, feed, out).isEmpty() and ingest.stored_panel(spark, feed, out).count() == 2
+
+
+def test_the_panel_survives_the_archiving_of_old_deliveries(spark, tmp_path):
+    day, feed, out = lambda d: dt.datetime(2019, 8, d), next(f for f in FEEDS if f.name == "deposit"), f"{tmp_path}/store"
+    first = [("a", 7, 1.0, 1.0, day(1)), ("b", 7, 2.0, 2.0, day(1)), ("b", 7, 2.0, 2.0, day(1)), ("c", 8, 3.0, 3.0, day(1))]
+    second = [("b", 7, 5.0, 5.0, day(2)), ("a", 7, 0.0, 0.0, dt.datetime(2019, 7, 1))]
+    for i, rows in enumerate([first, second]):  # the second folder no longer has the first delivery
+        spark.createDataFrame(rows, SCHEMAS["deposit_snapshots"]).write.parquet(f"{tmp_path}/{i}/deposit_snapshots.parquet")
+        report = ingest.ingest_feed(spark, f"{tmp_path}/{i}", feed, out, keep_archived=True)
+    panel = {(r["cust_no"], r["month"]): r["C1"] for r in ingest.stored_panel(spark, feed, out).collect()}
+    assert panel == {("a", 7): 1.0, ("b", 7): 5.0, ("c", 8): 3.0}
+    assert {r["month"]: (r["rows_read"], r["exact_repeat"], r["superseded"], r["rows_kept"]) for r in report.collect()} == {7: (5, 1, 2, 2), 8: (1, 0, 0, 1)}
+
+
 def test_streams_follow_a_second_delivery(spark, growing):
     folder, deliver = growing
     sql = reference_sql()
