@@ -8,6 +8,7 @@ retrained (delete its folder, or pass ``overwrite=True``, to retrain).
 from __future__ import annotations
 
 import hashlib
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -25,7 +26,8 @@ from panelforge.operators.sampling import stratified_rank, three_way_split
 from panelforge.plans import features as FE
 from panelforge.plans.runs import RUNS, SCORING, TRAINING, Run
 from panelforge.session import table_path, work_dir
-from panelforge.sources.stored import materialize_once, path_exists, stored_for_run
+from panelforge.sources.buckets import read_bucketed, write_bucketed
+from panelforge.sources.stored import matching_paths, materialize_once, path_exists, stored_for_run
 
 KEY = FE.KEY
 # Inputs the model leaves out of the 110 features.
@@ -57,6 +59,7 @@ def input_identity(spark: SparkSession, tables_dir: str) -> str:
     return ";".join(sorted(f"{r['name']}:{r['n']}:{r['checksum']}" for r in reduce(DataFrame.unionByName, parts).collect()))
 
 
+BLOCK_BUCKETS = 64
 FEATURES_VERSION = 1  # raise it when the feature recipe changes, so stored tables are built anew
 
 
@@ -70,6 +73,29 @@ def stored_features(spark: SparkSession, tables_dir: str, run: Run, overwrite: b
     return materialize_once(spark, path, lambda: FE.feature_table(spark, tables_dir, run), overwrite)
 
 
+def stored_blocks(spark: SparkSession, tables_dir: str, run: Run) -> dict[str, DataFrame]:
+    """The run's feature blocks, each stored in the same hash buckets of the customer, so that they join without a shuffle.
+
+    A block is built once per content of the inputs. One that was not written
+    to the end is written again to a new folder.
+    """
+    identity = f"{FEATURES_VERSION};{input_identity(spark, tables_dir)}"
+    area = f"{work_dir(spark)}/panelforge/blocks/{hashlib.sha1(identity.encode()).hexdigest()[:16]}/{run.name}"
+    out = {}
+    for name, block in FE.feature_blocks(FE.Tables(spark, tables_dir), run).items():
+        done = matching_paths(spark, f"{area}/{name}-*/_SUCCESS")
+        path = done[0].rpartition("/")[0] if done else f"{area}/{name}-{uuid.uuid4().hex}"
+        if not done:
+            write_bucketed(block, path, [KEY], BLOCK_BUCKETS)
+        out[name] = read_bucketed(spark, path, block.schema, [KEY], BLOCK_BUCKETS)
+    return out
+
+
+def wide_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The training feature table, joined from its stored blocks bucket by bucket."""
+    return FE.assemble(stored_blocks(spark, tables_dir, TRAINING))
+
+
 def feature_store(spark: SparkSession, tables_dir: str, overwrite: bool = False) -> DataFrame:
     """Stores both feature tables where they are missing and describes each as the store holds it."""
     parts = []

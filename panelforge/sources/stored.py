@@ -87,10 +87,15 @@ def materialize_once(spark: SparkSession, path: str, build: Callable[[], DataFra
     return newest_version(spark, path)
 
 
-def folder_for_run(spark: SparkSession) -> str:
-    """A new folder in the shared folder; Spark's JVM deletes it when the application ends."""
+def folder_for_run(spark: SparkSession, create: bool = False) -> str:
+    """A name for a new folder in the shared folder; Spark's JVM deletes it when the application ends.
+
+    Spark's writers make the folder themselves; ``create`` is for other writers.
+    """
     path = f"{work_dir(spark)}/panelforge-{uuid.uuid4().hex}"
     hadoop_path, system = _file_system(spark, path)
+    if create:
+        system.mkdirs(hadoop_path)
     system.deleteOnExit(hadoop_path)
     return path
 

@@ -5,7 +5,9 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from panelforge.plans import feature_queries, modelling
 from panelforge.plans.features import feature_table
 from panelforge.plans.runs import SCORING, TRAINING
 
@@ -33,3 +35,17 @@ def test_feed_scans_push_month_filters(plan):
 def test_unused_milestone_text_is_not_read(plan):
     reads = re.findall(r"ReadSchema: struct<([^>]*)>", plan)
     assert reads and not any(re.search(r"\bE(3|7|8|9|11|12|13):", r) for r in reads)
+
+
+def test_stored_blocks_join_without_a_shuffle(spark, sf0001):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = modelling.wide_join(spark, sf0001)
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("SortMergeJoin") == 6 and "Exchange" not in plan
+        fresh = feature_queries.training_features(spark, sf0001)
+        rounded = lambda t: t.withColumns({c: F.round(c, 6) for c, kind in t.dtypes if kind == "double"})
+        assert joined.columns == fresh.columns and joined.count() == fresh.count() and rounded(joined).exceptAll(rounded(fresh)).isEmpty()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
