@@ -8,8 +8,6 @@ runs as a per-partition top-k followed by a small merge.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,7 +16,7 @@ from panelforge.operators import panel as P
 from panelforge.operators.metrics import cohen_kappa
 from panelforge.plans import features as FE
 from panelforge.plans.runs import QUARTER_END_DAY, QUARTER_MONTHS, QUARTERS, TRAINING
-from panelforge.sources.tables import ASSET_FEED, BEHAVIOUR_FEED, FEEDS, MILESTONE_DATES
+from panelforge.sources.tables import ASSET_FEED, BEHAVIOUR_FEED, DEPOSIT_FEED, FEEDS, MILESTONE_DATES
 
 KEY = FE.KEY
 LATE_AFTER_DAYS = 10
@@ -207,32 +205,25 @@ def roster_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def roster_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per quarter, how many rostered customers each input covers, and off-roster extract rows."""
+    """Per quarter, how many rostered customers each input covers, and off-roster extract rows.
+
+    Every input says which customers it has in which quarter, and one grouping
+    of all these marks replaces a join per input and quarter.
+    """
     tables = FE.Tables(spark, tables_dir)
-    resolved = {feed.name: FE.resolved_feed(tables, feed) for feed in FEEDS}
-    parts = []
-    for q in QUARTERS:
-        roster = P.roster_set(tables.quarter_rosters, q)
-        table = roster
-        marks = {}
-        sources = {
-            "with_events": tables.life_events.filter(F.col("quarter") == q).select(KEY),
-            "with_profile": tables.customer_profiles.filter(F.col("quarter") == q).select(KEY),
-            "with_label": tables.quarter_labels.filter((F.col("quarter") == q) & F.col("label").isNotNull())
-            .select(KEY),
-            "with_assets": resolved["asset"].filter(F.col("month").isin(*QUARTER_MONTHS[q])).select(KEY),
-            "with_deposits": resolved["deposit"].filter(F.col("month").isin(*QUARTER_MONTHS[q])).select(KEY),
-            "with_behaviour": resolved["behaviour"].filter(F.col("month").isin(*QUARTER_MONTHS[q])).select(KEY),
-        }
-        for name, src in sources.items():
-            table = table.join(src.distinct().withColumn(name, F.lit(True)), KEY, "left")
-            marks[name] = F.count(F.col(name))
-        off = (tables.life_events.filter(F.col("quarter") == q).select(KEY).distinct()
-               .join(roster, KEY, "left_anti").select(F.count(F.lit(1))).scalar())
-        counts = table.agg(F.count(F.lit(1)).alias("roster"), *[m.alias(n) for n, m in marks.items()])
-        parts.append(counts.withColumns({"off_roster_events": off, "quarter": F.lit(q)}))
-    cols = ["quarter", "roster", *sources.keys(), "off_roster_events"]
-    return _union_all(parts).select(*cols)
+    quarter_of = F.create_map(*[F.lit(x) for q, months in QUARTER_MONTHS.items() for m in months for x in (m, q)])
+    panel = lambda feed: FE.resolved_feed(tables, feed).withColumn("quarter", F.try_element_at(quarter_of, F.col("month")))
+    sources = {
+        "roster": tables.quarter_rosters, "with_events": tables.life_events, "with_profile": tables.customer_profiles,
+        "with_label": tables.quarter_labels.filter(F.col("label").isNotNull()),
+        "with_assets": panel(ASSET_FEED), "with_deposits": panel(DEPOSIT_FEED), "with_behaviour": panel(BEHAVIOUR_FEED)}
+    marks = _union_all([rows.select(KEY, "quarter", F.lit(name).alias("mark")) for name, rows in sources.items()])
+    customers = marks.groupBy(KEY, "quarter").agg(*[F.bool_or(F.col("mark") == name).alias(name) for name in sources])
+    counts = customers.groupBy("quarter").agg(
+        *[F.count_if(F.col("roster") & F.col(name)).alias(name) for name in sources],
+        F.count_if(F.col("with_events") & ~F.col("roster")).alias("off_roster_events"))
+    quarters = spark.createDataFrame([(q,) for q in QUARTERS], "quarter string")
+    return quarters.join(counts, "quarter", "left").fillna(0).select("quarter", *sources, "off_roster_events")
 
 
 def top_asset_movers(spark: SparkSession, tables_dir: str, top: int = 100) -> DataFrame:
@@ -282,7 +273,3 @@ def event_date_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
             f"'{q}' AS quarter", "rows",
             f"stack({len(MILESTONE_DATES)}, {stacked}) AS (column, nulls, too_early, too_late, valid)"))
     return _union_all(parts).select("quarter", "column", "rows", "nulls", "too_early", "too_late", "valid")
-
-
-def quarter_end_day(quarter: str) -> dt.datetime:
-    return QUARTER_END_DAY[quarter]
