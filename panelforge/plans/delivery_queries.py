@@ -9,19 +9,23 @@ later run resumes after the last committed batch.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import os
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelforge.operators.panel import total
-from panelforge.plans.runs import QUARTER_MONTHS
+from panelforge.operators.panel import roster_set, total
+from panelforge.plans.runs import QUARTER_MONTHS, SCORING
 from panelforge.session import work_dir
 from panelforge.sources import ingest
 from panelforge.sources.stored import current_partitions, newest_version, write_version
-from panelforge.sources.tables import ASSET_FEED, BEHAVIOUR_FEED, FEEDS, SCHEMAS, Feed
+from panelforge.sources.tables import ASSET_FEED, BEHAVIOUR_FEED, FEEDS, SCHEMAS, Feed, read_table
+from panelforge.streaming.arrivals import merge_arrivals, readiness
+from panelforge.streaming.history import merge_history, moments, state_at, versions
 from panelforge.streaming.upsert import merge_batch, resolved_from_store
 
 STORE_VERSION = 2  # raise it when the stored tables change their layout
@@ -198,3 +202,40 @@ def delivery_volume_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
                     F.coalesce("months", F.lit(0)).cast("bigint").alias("months")))
 
 
+def _follow(spark: SparkSession, tables_dir: str, feed: Feed, kind: str,
+            merge: Callable[[SparkSession, DataFrame, str], None]) -> str:
+    """Merges what a feed delivered since the last run into a store of this ``kind``, and returns the store's path."""
+    area = f"{_area(spark, tables_dir, kind)}/{feed.name}"
+    query = (feed_stream(spark, tables_dir, feed).writeStream
+             .foreachBatch(lambda batch, _: merge(spark, batch, f"{area}/store"))
+             .option("checkpointLocation", f"{area}/checkpoint").trigger(availableNow=True).start())
+    query.awaitTermination()
+    return f"{area}/store"
+
+
+def feed_history(spark: SparkSession, tables_dir: str, feed: Feed) -> DataFrame:
+    """The stored moments of a feed, brought up to date with its deliveries."""
+    stored = current_partitions(spark, _follow(spark, tables_dir, feed, "history", merge_history), "period")
+    if stored is None:
+        stored = moments(spark.createDataFrame([], SCHEMAS[feed.table]).withColumn("disputed", F.lit(False)))
+    return stored.select("cust_no", "month", *feed.values, "loaded_at", "disputed")
+
+
+def snapshot_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Brings the history of the three feeds up to date and returns every version of the asset feed's rows."""
+    histories = {feed.name: feed_history(spark, tables_dir, feed) for feed in FEEDS}
+    return versions(histories[ASSET_FEED.name])
+
+
+def panel_at(spark: SparkSession, tables_dir: str, feed: Feed, time: dt.datetime) -> DataFrame:
+    """A feed's resolved panel as it stood at ``time``, from the feed's history."""
+    return state_at(feed_history(spark, tables_dir, feed), time)
+
+
+def scoring_readiness_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streams the three feeds and tells when each rostered customer's first quarter was fully delivered."""
+    months = QUARTER_MONTHS[SCORING.roster_quarter]
+    arrived = {feed.name: current_partitions(spark, _follow(spark, tables_dir, feed, "arrivals", merge_arrivals), "month", list(months))
+               for feed in FEEDS}
+    roster = roster_set(read_table(spark, tables_dir, "quarter_rosters"), SCORING.roster_quarter)
+    return readiness(roster, arrived, len(months))

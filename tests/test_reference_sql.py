@@ -15,7 +15,7 @@ from tests.compare import assert_same_rows, duckdb_result
 QUERIES = {**{n: getattr(fq, n) for n in dir(fq) if not n.startswith("_")},
            **{n: getattr(rp, n) for n in dir(rp) if not n.startswith("_")},
            **{n: getattr(dq, n) for n in ("snapshot_upsert", "panel_ingest", "quarantine_review", "tolerant_scan", "panel_stream_upsert",
-                                          "behaviour_stream_totals", "delivery_volume_stream")},
+                                          "behaviour_stream_totals", "delivery_volume_stream", "snapshot_history", "scoring_readiness_stream")},
            **{n: getattr(ml, n) for n in ("stratified_split", "stratified_folds")}, "feature_refresh": refresh.feature_refresh}
 SQL = reference_sql()
 
