@@ -27,6 +27,7 @@ FLOW_MEASURES = ("turnover", "B1", "B2", "B4", "net_inflow")
 SENTINEL_DAYS_COLUMNS = ("E4_diff", "E5_diff", "E16_diff", "E18_diff")
 SENTINEL_DAYS = 99999
 NO_HISTORY = 2
+ABSENT_VALUES = {**dict.fromkeys(SENTINEL_DAYS_COLUMNS, SENTINEL_DAYS), "label_pre_q": NO_HISTORY}  # all others are null
 PROFILE_PASSTHROUGH = ("I6", "I16", "I18", "I20")
 QUARTER_SPAN = 2  # periods M-2 .. M form the latest quarter
 
@@ -258,9 +259,7 @@ def assemble(blocks: dict[str, DataFrame]) -> DataFrame:
     for name in ("behaviour", "deposit", "asset", "history", "profile", "target"):
         if name in blocks:
             table = table.join(blocks[name], KEY, "left")
-    fills = {c: SENTINEL_DAYS for c in SENTINEL_DAYS_COLUMNS}
-    fills["label_pre_q"] = NO_HISTORY
-    table = table.fillna(fills)
+    table = table.fillna(ABSENT_VALUES)
     label = ["label"] if "target" in blocks else []
     return table.select(KEY, *FEATURE_COLUMNS, *label)
 
