@@ -308,9 +308,11 @@ def load_fit_results(spark: SparkSession, path: str, config: StackConfig, n_clas
 
 
 def fit_stack(spark: SparkSession, table: DataFrame, config: StackConfig, log=print,
-              cache_path: str | None = None) -> StackModel:
+              cache_path: str | None = None, hold_out: bool = True) -> StackModel:
     """Fits the whole stack on a labelled feature table (rows with a null label are dropped).
 
+    Without ``hold_out``, no rows are set aside for testing: 70% train and 30% validate.
+
     With ``cache_path``, the boosted fits are stored there as soon as they
     finish and reused by a later call, so only the cheap steps after them rerun.
     """
@@ -321,7 +323,7 @@ def fit_stack(spark: SparkSession, table: DataFrame, config: StackConfig, log=pr
     # Checkpoints cut the long feature lineage, so every later job plans and
     # recovers from a short plan.
     prepared = prepared.select(key, CLASS, *config.inputs).checkpoint(eager=True)
-    split = three_way_split(prepared, CLASS, key, config.seed)
+    split = three_way_split(prepared, CLASS, key, config.seed, outer=0.7 if hold_out else 1.0)
     train = stratified_folds(split.filter(F.col("split") == "train"), CLASS, key, config.seed, config.folds)
     others = split.filter(F.col("split") != "train").withColumn("fold", F.lit(None).cast("int"))
     assigned = train.unionByName(others)

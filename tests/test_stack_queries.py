@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from panelforge.learners.boosting import PRESET_A, PRESET_B, with_settings
 from panelforge.learners.stack import CLASS, StackConfig, score_wide
 from panelforge.operators.metrics import log_loss_term
-from panelforge.plans import learner_queries
+from panelforge.plans import features as FE
+from panelforge.plans import learner_queries, out_of_time, reasons
 from panelforge.plans import modelling as ml
 from panelforge.plans.runs import SCORING, TRAINING
 
@@ -130,6 +131,34 @@ def test_importance_shuffles_one_input_at_a_time(spark, tables, stack):
     assert results[0] == results[1]
 
 
+def test_reasons_are_the_predictions_without_a_block(spark, tables, stack):
+    customers = ml.stored_features(spark, tables, SCORING)
+    rows = {(r[ml.KEY], r["block"]): r for r in reasons.prediction_reasons(spark, tables).collect()}
+    predicted = {r[ml.KEY]: r for r in stack.predict(customers).collect()}
+    assert len(rows) == 6 * len(predicted)
+    for block, columns in reasons.BLOCKS.items():
+        changed = customers.withColumns({c: F.lit(FE.ABSENT_VALUES.get(c)).cast(customers.schema[c].dataType) for c in columns})
+        for r in stack.predict(changed).collect():
+            found, whole = rows[r[ml.KEY], block], predicted[r[ml.KEY]]
+            assert found["pred"] == whole["class_index"] - 1 and found["p_pred"] == pytest.approx(max(whole["probability"]))
+            assert found["p_without"] == pytest.approx(r["probability"][whole["class_index"]]) and found["support"] == found["p_pred"] - found["p_without"]
+    order = list(reasons.BLOCKS)
+    for key in list(predicted)[:200]:
+        mine = sorted((rows[key, b] for b in order), key=lambda r: (-r["support"], order.index(r["block"])))
+        assert [r["rank"] for r in mine] == [1, 2, 3, 4, 5, 6]
+
+
+def test_an_earlier_quarter_predicts_the_next(spark, tables):
+    rows = {r["label"]: r for r in out_of_time.out_of_time_test(spark, tables).collect()}
+    third = {r["label"]: r["count"] for r in ml.stored_features(spark, tables, out_of_time.EARLIER).filter("label is not null").groupBy("label").count().collect()}
+    assert set(rows) == {-1, 0, 1} and all((r["n_train"], r["n_valid"]) == (7 * third[k] // 10, third[k] - 7 * third[k] // 10) for k, r in rows.items())
+    n, hits = sum(r["n_test"] for r in rows.values()), sum(r["n_hit"] for r in rows.values())
+    by_chance = sum(r["n_test"] * r["n_pred"] for r in rows.values()) / n
+    assert sum(r["n_pred"] for r in rows.values()) == n
+    assert all(r["kappa"] == pytest.approx((hits - by_chance) / (n - by_chance)) for r in rows.values())
+    assert rows[0]["kappa"] > 0
+
+
 LOAD_AND_SCORE = """
 import sys
 from panelforge.learners.stacking import StackingModel
