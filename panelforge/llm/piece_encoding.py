@@ -10,8 +10,10 @@ reaches across a cut. The same cuts recur all over a corpus, so each is merged
 once per task. The new cuts of a batch are merged together: their agendas are
 the rows of a matrix of pair ranks, and every step merges each row's best pair.
 Long cuts and cuts with characters outside the vocabulary use a heap instead.
-Texts are decoded with the sentencepiece library, which also encodes some texts
-of every Arrow batch as a check of the agenda.
+Texts are decoded with the sentencepiece library, which also checks the agenda:
+it encodes every cut once when a task learns it, and some whole texts of every
+Arrow batch. Where a cut's ids differ or can't be compared alone, it encodes all
+texts of that step.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ import heapq
 import os
 import re
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -60,11 +62,14 @@ class PieceEncoder:
         self.forget()
         self._build_pairs()
         longer = [p for p in self.ids if len(p) > 1]
+        alone = ""
         if any(SPACE in p.lstrip(SPACE) for p in longer):
             self.cut = re.compile(".+", re.DOTALL).findall
         else:
             alone = "".join(c for c in "\n\t" if not any(c in p for p in longer))
             self.cut = re.compile(f"{SPACE}*[^{SPACE}{alone}]+|{SPACE}+" + f"|[{alone}]+" * bool(alone)).findall
+        self.after_break = len(self.library.encode("\n")) if "\n" in alone else None  # where a cut's ids start behind a line break
+        self.confirmed = False
 
     def forget(self) -> None:
         """Starts over with the empty cut alone, which stands for the end of a text."""
@@ -112,6 +117,17 @@ class PieceEncoder:
         self.values, self.counts = np.concatenate(values), np.concatenate(counts)
         self.starts = np.cumsum(self.counts) - self.counts
 
+    def _agrees(self, known: int) -> bool:
+        """Whether the library gives all cuts but the first ``known`` the same ids; False where it can't tell.
+
+        It would put a space before a cut, so each is encoded behind a line break.
+        """
+        if self.after_break is None:
+            return False
+        found = [ids[self.after_break:] for ids in self.library.encode([f"\n{cut}" for cut in islice(self.slot, known, None)])]
+        own = self.values[self.counts[:known].sum():]
+        return list(map(len, found)) == self.counts[known:].tolist() and list(chain.from_iterable(found)) == own.tolist()
+
     def _merge_rows(self, cuts: list[str], length: np.ndarray, width: int) -> Iterator[tuple[np.ndarray, ...]]:
         """Yields finished rows as (row numbers, symbols, number of symbols)."""
         codes = np.array(cuts, dtype=f"<U{width}").view("<u4").reshape(-1, width)
@@ -173,11 +189,16 @@ class PieceEncoder:
         return out
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in one array, each text's end id last, and where each text starts and ends in it."""
+        """The ids of all texts in one array, each text's end id last, and where each text starts and ends in it.
+
+        ``confirmed`` then tells whether the library agrees on every new cut.
+        """
         cuts = [[*self.cut(self.library.normalize(t)), ""] for t in texts]
         if len(self.slot) > CACHED_CUTS:
             self.forget()
+        known = len(self.slot)
         self.learn(set(chain.from_iterable(cuts)).difference(self.slot))
+        self.confirmed = self._agrees(known)
         ends = np.cumsum(np.fromiter(map(len, cuts), dtype=np.int64, count=len(cuts)))
         slots = np.fromiter(map(self.slot.__getitem__, chain.from_iterable(cuts)), dtype=np.int64, count=int(ends[-1]))
         counts = self.counts[slots]
@@ -218,7 +239,8 @@ def encode_documents(docs: DataFrame, model_path: str) -> tuple[DataFrame, str]:
                 part, texts = batch.slice(start, end - start), every[start:end]
                 ids, bounds = encoder.encode(texts)
                 lists = [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])]
-                for i in range(-start % CHECK_EVERY, len(texts), CHECK_EVERY):
+                every_nth = CHECK_EVERY if encoder.confirmed else 1
+                for i in range(-start % every_nth, len(texts), every_nth):
                     if lists[i] != encoder.library.encode(texts[i], add_eos=True):
                         raise ValueError("the agenda and the sentencepiece library disagree on a text")
                 result = pa.StructArray.from_arrays(

@@ -210,6 +210,17 @@ def test_agenda_equals_the_library_on_random_characters():
     assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == encoder.library.encode(texts, add_eos=True)
 
 
+def test_a_wrong_merge_of_any_cut_is_noticed():
+    encoder = piece_encoding.PieceEncoder(open(piece_encoding.default_model(), "rb").read())
+    encoder.encode(["The quick brown fox\n\n\tjumps  over", "", "the lazy 漢字"])
+    assert encoder.confirmed
+    encoder.pair_ranks[:] = piece_encoding.NO_PAIR  # no pair merges any more
+    encoder.encode(["The quick brown fox"])
+    assert encoder.confirmed  # nothing new was learnt
+    encoder.encode(["a fence"])
+    assert not encoder.confirmed
+
+
 def test_permutation_is_one_to_one():
     for size in (1, 2, 10, 1000):
         assert sorted(pseudonyms.permuted(i, size, b"k", "x") for i in range(size)) == list(range(size))
@@ -319,6 +330,17 @@ def test_mix_meets_targets_and_repeats_exactly(spark, docs, empty):
     assert mixing.mix_documents(docs).count() > 0 and mixing.mix_documents(empty).count() == 0
 
 
+def test_mix_prefers_documents_of_given_quality(spark):
+    good = F.col("id") % 2 == 0
+    one = F.lit(10).cast("int")
+    docs = spark.range(4000).select(F.col("id").alias("doc_id"), F.lit("same words").alias("text"), F.when(F.col("id") < 1000, "a").otherwise("b").alias("source"),
+                                    F.when(good, 0.9).when(F.col("id") % 4 == 1, 0.1).alias("score"), one.alias("n_chars"))
+    weights = spark.createDataFrame([("a", 1.0), ("b", 1.0)], "source string, weight double")
+    taken = mixing.mix_documents(docs, weights, F.col("score")).filter("source = 'b'").groupBy("score").count().collect()
+    n = {r["score"]: r["count"] for r in taken}
+    assert sum(n.values()) == 2000 and n[0.9] > 1350 and n[0.1] > 10 * n.get(None, 0)
+
+
 def test_quality_model_on_held_out_rows(spark, docs, empty):
     rng = random.Random(3)
     rows = [(i, _prose(rng, 80) if i % 3 else "### $$$ " + _prose(rng, 20).upper()) for i in range(600)]
