@@ -24,6 +24,7 @@ from panelforge.llm.common import documents, stored, words_of
 MAX_EPOCHS = 3
 KEY_BUCKETS = 4096
 SEED = 17
+LEAST_QUALITY = 0.001
 NOT_PLAIN = r"[0-9#*$%&|<>{}\[\]=_~^\\!]+"
 
 
@@ -121,13 +122,17 @@ def _planned(rows: DataFrame, plan: DataFrame) -> DataFrame:
     return rows.join(small, F.col("source").eqNullSafe(F.col("_plan_source")))
 
 
-def mix_documents(docs: DataFrame, weights: DataFrame | None = None) -> DataFrame:
+def mix_documents(docs: DataFrame, weights: DataFrame | None = None, quality: Column | None = None) -> DataFrame:
     """``docs`` mixed to the weights: each row appears as often as it is taken, columns unchanged.
 
+    Where a source is taken in part, documents of greater ``quality`` are likelier to be in it.
+    It is a positive number from the columns of ``docs``, such as a model's score (null or less
+    than a thousandth: a thousandth); by default the share of plain characters.
     Null texts have size 0. Null sources form one source. Repeated rows share
     a key and are taken together. An empty table stays empty.
     """
-    key = sampling_key(F.col("doc_id"), plain_share(F.col("text")))
+    weight = plain_share(F.col("text")) if quality is None else F.greatest(quality, F.lit(LEAST_QUALITY))
+    key = sampling_key(F.col("doc_id"), weight)
     sized = stored(docs.select("source", word_count(F.col("text")).alias("size"), key.alias("key")))
     plan = stored(mixing_plan(sized, weights if weights is not None else rotating_weights(sized)))
     rows = docs.select(F.struct(*docs.columns).alias("row"), "source", key.alias("key"))
