@@ -124,7 +124,8 @@ class PieceEncoder:
         """
         if self.after_break is None:
             return False
-        found = [ids[self.after_break:] for ids in self.library.encode([f"\n{cut}" for cut in islice(self.slot, known, None)])]
+        behind_breaks = [f"\n{cut}" for cut in islice(self.slot, known, None)]
+        found = [ids[self.after_break:] for ids in self.library.encode(behind_breaks, num_threads=1)]
         own = self.values[self.counts[:known].sum():]
         return list(map(len, found)) == self.counts[known:].tolist() and list(chain.from_iterable(found)) == own.tolist()
 
