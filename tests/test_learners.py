@@ -119,3 +119,19 @@ def test_fits_of_different_depths_score_like_training(spark, planted):
         for y, p in zip(scored["label"], np.stack(scored["p_x"].to_numpy()).argmax(axis=1)):
             conf[y, p] += 1
         assert kappa_from_confusion(conf) == pytest.approx(r.history[r.best_iteration]["train_kappa"])
+
+
+def test_rows_are_scored_alike_in_any_number(monkeypatch):
+    rng = np.random.default_rng(6)
+    forest = B.Forest(rng.integers(-1, 4, (5, 3, 8)), rng.integers(0, 9, (5, 3, 8)), rng.normal(size=(5, 8, 3)))
+    bins = rng.integers(0, 10, (23, 4))
+    expected = np.zeros((23, 3))
+    for i, row in enumerate(bins):
+        for feat, thr, leaf in zip(forest.feat, forest.thr, forest.leaf):
+            node = 0
+            for level in range(3):
+                node = 2 * node + int(feat[level, node] >= 0 and row[feat[level, node]] > thr[level, node])
+            expected[i] += leaf[node]
+    monkeypatch.setattr(B, "ROWS_AT_ONCE", 10)
+    assert np.array_equal(forest.margins(bins), expected)
+    assert forest.margins(bins[:0]).shape == (0, 3)
