@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -121,6 +122,20 @@ def test_fits_of_different_depths_score_like_training(spark, planted):
         assert kappa_from_confusion(conf) == pytest.approx(r.history[r.best_iteration]["train_kappa"])
 
 
+def test_growing_a_tree_copies_no_table_of_rows_and_features():
+    rng = np.random.default_rng(5)
+    bins = np.asfortranarray(rng.integers(0, 20, (20_000, 60)).astype(np.int16))
+    g = rng.normal(size=(len(bins), 3))
+    settings = B.with_settings(B.PRESET_B, max_depth=2, colsample=1.0)
+    tracemalloc.start()
+    try:
+        tree, node = B.grow_tree(bins, g, np.ones_like(g), settings, 0)
+        assert tracemalloc.get_traced_memory()[1] < bins.size * 8
+    finally:
+        tracemalloc.stop()
+    assert len(tree.splits) == 2 and len(node) == len(bins)
+
+
 def test_rows_are_scored_alike_in_any_number(monkeypatch):
     rng = np.random.default_rng(6)
     forest = B.Forest(rng.integers(-1, 4, (5, 3, 8)), rng.integers(0, 9, (5, 3, 8)), rng.normal(size=(5, 8, 3)))
