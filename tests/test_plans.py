@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelforge.plans import feature_queries, modelling
-from panelforge.plans.features import feature_table
+from panelforge.plans.features import feature_table, feature_table_in_steps
 from panelforge.plans.runs import SCORING, TRAINING
 
 
@@ -49,3 +49,18 @@ def test_stored_blocks_join_without_a_shuffle(spark, sf0001):
         assert joined.columns == fresh.columns and joined.count() == fresh.count() and rounded(joined).exceptAll(rounded(fresh)).isEmpty()
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_steps_of_large_tables_sort_few_inputs_at_once(spark, sf0001):
+    """A task holds all rows that its sorts and joins work on, so steps over every feed at once need much memory."""
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        table = feature_table_in_steps(spark, sf0001, TRAINING)
+        plan = table._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("SortMergeJoin") == 6 and "Aggregate" not in plan and "Window" not in plan
+        fresh = feature_table(spark, sf0001, TRAINING)
+        rounded = lambda t: t.withColumns({c: F.round(c, 6) for c, kind in t.dtypes if kind == "double"})
+        assert table.dtypes == fresh.dtypes and table.count() == fresh.count() and rounded(table).exceptAll(rounded(fresh)).isEmpty()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
