@@ -6,6 +6,8 @@ seven input tables as Parquet, and returns a lazy DataFrame.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from panelforge.functions import columns as C
 from panelforge.operators import panel as P
 from panelforge.plans import features as FE
 from panelforge.plans.runs import QUARTER_END_DAY, SCORING, TRAINING
+from panelforge.sources.stored import stored_for_run
 from panelforge.sources.tables import ASSET_FEED, BEHAVIOUR_FEED, DEPOSIT_FEED, FEEDS
 
 KEY = FE.KEY
@@ -266,18 +269,18 @@ def category_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def block_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Which blocks and label sources each training row had."""
-    blocks = FE.feature_blocks(FE.Tables(spark, tables_dir), TRAINING)
+    """Which blocks and label sources each training row had.
+
+    Every block says which customers it has, and one grouping of these marks replaces a join per block.
+    """
     tables = FE.Tables(spark, tables_dir)
-    table = blocks["milestone"].select(KEY)
-    flags = []
-    for name in ("behaviour", "deposit", "asset", "profile"):
-        marker = f"has_{name}"
-        table = table.join(blocks[name].select(KEY, F.lit(True).alias(marker)), KEY, "left")
-        flags.append(marker)
-    prev = FE.quarter_labels(tables.quarter_labels, TRAINING.history_quarter).filter(F.col("label").isNotNull())
-    table = table.join(prev.select(KEY, F.lit(True).alias("has_prev_label")), KEY, "left")
-    target = blocks["target"].filter(F.col("label").isNotNull())
-    table = table.join(target.select(KEY, F.lit(True).alias("has_label")), KEY, "left")
-    names = flags + ["has_prev_label", "has_label"]
-    return table.select(KEY, *[F.coalesce(F.col(n), F.lit(False)).alias(n) for n in names])
+    blocks = FE.feature_blocks(tables, TRAINING, keep=stored_for_run)
+    labelled = F.col("label").isNotNull()
+    sources = {f"has_{name}": blocks[name] for name in ("behaviour", "deposit", "asset", "profile")} | {
+        "has_prev_label": FE.quarter_labels(tables.quarter_labels, TRAINING.history_quarter).filter(labelled),
+        "has_label": blocks["target"].filter(labelled)}
+    # Stored one by one, since Spark may otherwise work on all blocks in the same tasks.
+    marks = reduce(DataFrame.unionByName, [stored_for_run(rows.select(KEY, F.lit(name).alias("mark")))
+                                           for name, rows in {"row": blocks["milestone"], **sources}.items()])
+    customers = marks.groupBy(KEY).agg(*[F.bool_or(F.col("mark") == name).alias(name) for name in ("row", *sources)])
+    return customers.filter("row").select(KEY, *sources)

@@ -62,5 +62,7 @@ def test_steps_of_large_tables_sort_few_inputs_at_once(spark, sf0001):
         fresh = feature_table(spark, sf0001, TRAINING)
         rounded = lambda t: t.withColumns({c: F.round(c, 6) for c, kind in t.dtypes if kind == "double"})
         assert table.dtypes == fresh.dtypes and table.count() == fresh.count() and rounded(table).exceptAll(rounded(fresh)).isEmpty()
+        coverage = feature_queries.block_coverage(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+        assert "Join" not in coverage and "Union" in coverage
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
