@@ -150,3 +150,12 @@ def test_rows_are_scored_alike_in_any_number(monkeypatch):
     monkeypatch.setattr(B, "ROWS_AT_ONCE", 10)
     assert np.array_equal(forest.margins(bins), expected)
     assert forest.margins(bins[:0]).shape == (0, 3)
+
+
+def test_equal_tests_of_many_trees_are_done_once():
+    rng = np.random.default_rng(8)
+    tree = rng.integers(-1, 4, (1, 9, 512)), rng.integers(0, 9, (1, 9, 512)), rng.normal(size=(1, 512, 3))
+    one, many = B.Forest(*tree), B.Forest(*[np.repeat(part, 20, axis=0) for part in tree])
+    assert len(many.tests[0]) == len(one.tests[0]) <= 4 * 9
+    bins = rng.integers(0, 10, (150, 4))
+    assert np.allclose(many.margins(bins), 20 * one.margins(bins))
