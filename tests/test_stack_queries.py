@@ -112,6 +112,27 @@ def test_a_damaged_save_is_noticed(spark, tables, stack, monkeypatch):
         ml.model_roundtrip(spark, tables)
 
 
+def test_training_builds_no_table_to_score(spark, tables, stack, monkeypatch):
+    built = []
+    features = ml.stored_features
+    monkeypatch.setattr(ml, "stored_features", lambda spark, tables_dir, run, *rest: built.append(run) or features(spark, tables_dir, run, *rest))
+    ml.trained_stack(spark, tables, overwrite=True)
+    assert built == [TRAINING]
+
+
+def test_inputs_are_read_again_only_when_they_change(spark, sf0001, tmp_path, monkeypatch):
+    for name in ml.INPUT_TABLES:
+        spark.read.parquet(f"{sf0001}/{name}.parquet").write.parquet(f"{tmp_path}/{name}.parquet")
+    reads = []
+    content = ml._content_identity
+    monkeypatch.setattr(ml, "_content_identity", lambda *args: reads.append(args) or content(*args))
+    first = ml.input_identity(spark, str(tmp_path))
+    assert ml.input_identity(spark, str(tmp_path)) == first and len(reads) == 1
+    labels = spark.read.parquet(f"{sf0001}/quarter_labels.parquet")
+    labels.limit(1).write.mode("append").parquet(f"{tmp_path}/quarter_labels.parquet")
+    assert ml.input_identity(spark, str(tmp_path)) != first and len(reads) == 2
+
+
 def test_importance_shuffles_one_input_at_a_time(spark, tables, stack):
     ranked = ml.input_importance(spark, tables).orderBy("rank").collect()
     assert {r["feature"] for r in ranked} == set(INPUTS) and [r["rank"] for r in ranked] == list(range(1, 9))
