@@ -94,8 +94,8 @@ def test_streams_follow_a_second_delivery(spark, growing):
 def test_feature_tables_are_built_once_and_again_for_new_content(spark, growing, monkeypatch):
     folder, deliver = growing
     built = []
-    build = modelling.FE.feature_table
-    monkeypatch.setattr(modelling.FE, "feature_table", lambda *a: built.append(1) or build(*a))
+    build = modelling.FE.feature_table_in_steps
+    monkeypatch.setattr(modelling.FE, "feature_table_in_steps", lambda *a: built.append(1) or build(*a))
     first = modelling.stored_features(spark, folder, SCORING).count()
     assert modelling.stored_features(spark, folder, SCORING).count() == first and len(built) == 1
     deliver()
