@@ -10,6 +10,7 @@ import pytest
 from pyspark.ml.classification import NaiveBayes, RandomForestClassifier
 from pyspark.sql import functions as F
 
+from panelforge.learners import stack as stack_module
 from panelforge.learners.boosting import PRESET_A, PRESET_B, with_settings
 from panelforge.learners.stack import CLASS, StackConfig, score_wide
 from panelforge.operators.metrics import log_loss_term
@@ -120,6 +121,24 @@ def test_training_builds_no_table_to_score(spark, tables, stack, monkeypatch):
     assert built == [TRAINING]
 
 
+def test_rows_are_split_without_moving_their_inputs(spark, monkeypatch):
+    """The rows are made up; some share a key, and each is still split and binned once."""
+    ranked = []
+    split = stack_module.three_way_split
+    monkeypatch.setattr(stack_module, "three_way_split", lambda rows, *rest, **named: ranked.append(rows.columns) or split(rows, *rest, **named))
+    rows = spark.range(600).select(
+        F.concat(F.lit("c"), F.col("id") % 590).alias(ml.KEY), F.lit("Q4").alias("quarter"), (F.col("id") % 3 - 1).cast("int").alias("label"),
+        *[F.col("id").cast("double").alias(c) for c in INPUTS])
+    model = stack_module.fit_stack(spark, rows, SMALL, log=lambda m: None)
+    assert not set(INPUTS) & set(ranked[0])
+    assert {r["split"]: r["count"] for r in model.split.groupBy("split").count().collect()} == {"train": 294, "valid": 126, "test": 180}
+
+
+def test_test_rows_are_scored_once(spark, tables, stack):
+    plan = ml.stack_logloss(spark, tables)._jdf.queryExecution().toString()
+    assert "MapInPandas" not in plan
+
+
 def test_inputs_are_read_again_only_when_they_change(spark, sf0001, tmp_path, monkeypatch):
     for name in ml.INPUT_TABLES:
         spark.read.parquet(f"{sf0001}/{name}.parquet").write.parquet(f"{tmp_path}/{name}.parquet")
