@@ -159,3 +159,41 @@ def test_equal_tests_of_many_trees_are_done_once():
     assert len(many.tests[0]) == len(one.tests[0]) <= 4 * 9
     bins = rng.integers(0, 10, (150, 4))
     assert np.allclose(many.margins(bins), 20 * one.margins(bins))
+
+
+def _tree_by_plain_search(bins, g, h, settings):
+    """Splits per level, each node's found by trying every feature and bin on its own rows."""
+    node, splits = np.zeros(len(bins), dtype=int), []
+    worth = lambda a, b: (a ** 2 / (b + settings.l2)).sum()
+    for _ in range(settings.max_depth):
+        splits.append({})
+        below = np.full(len(bins), -1)
+        for here in np.unique(node[node >= 0]):
+            rows, best = np.flatnonzero(node == here), (1e-12, None)
+            for f in range(bins.shape[1]):
+                for b in np.unique(bins[rows, f])[:-1]:
+                    left = rows[bins[rows, f] <= b]
+                    right = np.setdiff1d(rows, left)
+                    gain = worth(g[left].sum(0), h[left].sum(0)) + worth(g[right].sum(0), h[right].sum(0)) - worth(g[rows].sum(0), h[rows].sum(0))
+                    if min(len(left), len(right)) >= settings.min_child_rows and gain > best[0]:
+                        best = gain, (f, int(b))
+            if best[1]:
+                splits[-1][int(here)] = best[1]
+                below[rows] = 2 * here + (bins[rows, best[1][0]] > best[1][1])
+        node = below
+    return splits
+
+
+def test_a_tree_sums_only_the_smaller_of_two_siblings(monkeypatch):
+    rng = np.random.default_rng(5)
+    bins = rng.integers(0, 12, (3000, 20)).astype(np.int16)
+    g = rng.normal(size=(3000, 3)) + (bins[:, :3] > 9) + (bins[:, 3:6] > 10)
+    h = rng.uniform(0.1, 0.25, (3000, 3))
+    settings = B.BoostingSettings("a", max_depth=4, learning_rate=0.1, min_child_rows=20)
+    summed, count = [], np.bincount
+    monkeypatch.setattr(np, "bincount", lambda x, *rest, **named: summed.append(len(x)) or count(x, *rest, **named))
+    tree, _ = B.grow_tree(bins, g, h, settings, 0)
+    monkeypatch.undo()
+    assert tree.splits == _tree_by_plain_search(bins, g, h, settings)
+    every_row = bins.size * 7 * settings.max_depth
+    assert sum(summed) < 0.75 * every_row
